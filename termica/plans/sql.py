@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement reads the landed tables registered as views under their own
+names (``station_catalog``, ``device_registry``, ``daily_fetches``,
+``stream_records``) and returns the job's columns. Tests run the Spark job
+and the statement and compare the rows. They are kept apart from the jobs
+because they restate the rules independently, in another engine.
+"""
