@@ -273,3 +273,22 @@ def compat_corrected_differences(fetches: DataFrame) -> DataFrame:
         "compat_alert",
         "corrected_alert",
     )
+
+
+def approx_heat_index_quantiles_by_state(
+    catalog: DataFrame, fetches: DataFrame, accuracy: int = 10000, mode: str = H.COMPAT
+) -> DataFrame:
+    """Approximate p50, p90 and p99 of the daily heat index per home state.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per state, so
+    tasks combine partial sketches instead of sorting a state's readings in
+    one place; ``accuracy`` bounds the rank error at about n / accuracy.
+    """
+    readings = heat_readings(fetches, mode).where(F.col("heat_index_c").isNotNull())
+    with_state = _with_home_state(readings.select("station_code", "heat_index_c"), catalog)
+    q = F.percentile_approx("heat_index_c", [0.5, 0.9, 0.99], accuracy)
+    return (
+        with_state.groupBy("state")
+        .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
+        .select("state", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+    )

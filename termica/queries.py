@@ -23,9 +23,11 @@ from termica.operators import envelopes as E
 from termica.operators import ingest
 from termica.operators import measures as M
 from termica.operators import stations as ST
-from termica.plans import consumer, daily, reports
+from termica.plans import clusters, consumer, daily, landing, learned, reports, sequences
 from termica.plans import stream_reports as SR
+from termica.session import run_dir
 from termica.sources import tables as T
+from termica.sources import telemetry
 
 DEFAULT_AS_OF = "2024-01-16 12:00:00"
 DEFAULT_STATE = "PE"
@@ -343,3 +345,80 @@ def approx_distinct_stations_per_day(spark: SparkSession, root: str) -> DataFram
 def approx_heavy_hitter_stations(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
     """Stations holding an outsized share of distinct stream records."""
     return SR.approx_heavy_hitter_stations(E.decode_envelopes(T.stream_records(spark, root)), phi)
+
+
+def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that cannot be delivered, with its original text and the reason."""
+    return consumer.reject_quarantine(_telemetry(spark, root))
+
+
+def approx_heat_index_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the heat index per home state."""
+    return reports.approx_heat_index_quantiles_by_state(T.station_catalog(spark, root), T.daily_fetches(spark, root))
+
+
+# ---------------------------------------------------------------- sequences, clusters, learning
+
+
+def heat_wave_spells(spark: SparkSession, root: str, min_days: int = 3, mode: str = H.COMPAT) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days at extreme caution or worse."""
+    return sequences.heat_wave_spells(T.daily_fetches(spark, root), min_days, mode)
+
+
+def alert_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a station's alert between consecutive reported days."""
+    return sequences.alert_transitions(T.daily_fetches(spark, root))
+
+
+def heat_cluster_components(spark: SparkSession, root: str, radius_km: float = 50.0) -> DataFrame:
+    """Clusters of nearby stations in danger on the same day."""
+    return clusters.heat_cluster_components(T.station_catalog(spark, root), T.daily_fetches(spark, root), radius_km)
+
+
+def next_day_alert_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Learned next-day heat index and alert for every station-day reading."""
+    return learned.next_day_alert_forecast(T.daily_fetches(spark, root))
+
+
+def reading_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Learned flags for implausible station-day readings."""
+    return learned.reading_anomaly_flags(T.daily_fetches(spark, root))
+
+
+# ---------------------------------------------------------------- writing jobs
+
+
+def land_daily_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Land every reading as a typed table partitioned by day, and read it back."""
+    target = f"{run_dir(spark, 'land_daily_readings')}/readings"
+    return landing.land_daily_readings(T.daily_fetches(spark, root), target)
+
+
+def daily_ingest(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, state: str = DEFAULT_STATE, key_by_station: bool = False
+) -> DataFrame:
+    """The producer run for the day before ``as_of``: publish one record per catalog entry."""
+    base = run_dir(spark, "daily_ingest")
+    return landing.daily_ingest(
+        T.station_catalog(spark, root),
+        T.daily_fetches(spark, root),
+        as_of,
+        f"{base}/log",
+        f"{base}/unread_entries",
+        state,
+        key_by_station,
+    )
+
+
+def record_publish(spark: SparkSession, root: str, key_by_station: bool = False) -> DataFrame:
+    """Append one station-keyed record per reading to a record log."""
+    log = f"{run_dir(spark, 'record_publish')}/log"
+    return landing.record_publish(_readings(spark, root), log, key_by_station)
+
+
+def telemetry_deliver(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver every telemetry request once (to a file outbox here) and list the outcomes."""
+    base = run_dir(spark, "telemetry_deliver")
+    routed = consumer.route_to_devices(_enriched(spark, root), T.device_registry(spark, root))
+    requests = consumer.build_telemetry_requests(routed)
+    return landing.telemetry_deliver(requests, telemetry.FileOutbox(f"{base}/outbox"), f"{base}/outcomes")
