@@ -106,15 +106,42 @@ def telemetry_body_column(fields: str = "station_fields") -> Column:
     return F.expr(f"to_json(array({enriched_fields_sql(fields)}))")
 
 
+def json_string(text: Column) -> Column:
+    """``text`` as a JSON string literal, quotes and escapes included."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+
+
 def encode_envelopes(readings: DataFrame) -> DataFrame:
     """Add ``data``: the station-keyed record the producer publishes for a reading.
 
-    The value holds exactly the six fields with their original JSON values;
-    an absent field is written as null.
+    The value holds exactly the six fields with their original JSON values:
+    strings are quoted, numbers and booleans keep the text the parser read
+    (``76.0`` stays ``76.0``), and an absent field is written as null.
+    Decoding the record gives back the reading's six field texts.
     """
-    element = J.as_object(F.expr("try_parse_json(element_json)"))
-    values = [
-        F.coalesce(F.try_element_at(element, F.lit(k)), F.expr("parse_json('null')")) for k in J.READING_KEYS
-    ]
-    inner = F.map_from_arrays(F.array(*[F.lit(k) for k in J.READING_KEYS]), F.array(*values))
-    return readings.withColumn("data", F.to_json(F.create_map(F.col("station_code"), inner)))
+    kinds = F.col("_kinds")
+    texts = F.col("_texts")
+
+    def token(key: str) -> Column:
+        kind = F.try_element_at(kinds, F.lit(key))
+        text = F.try_element_at(texts, F.lit(key))
+        return (
+            F.when(kind.isNull() | (kind == F.lit("VOID")), F.lit("null"))
+            .when(kind == F.lit("STRING"), json_string(text))
+            .otherwise(text)
+        )
+
+    fields = []
+    for i, key in enumerate(J.READING_KEYS):
+        fields += [F.lit(("," if i else "") + f'"{key}":'), token(key)]
+    staged = J.staged(
+        readings,
+        {
+            "_texts": J.object_texts(F.col("element_json")),
+            "_kinds": F.transform_values(
+                J.as_object(F.expr("try_parse_json(element_json)")), lambda k, v: F.schema_of_variant(v)
+            ),
+        },
+    )
+    data = F.concat(F.lit("{"), json_string(F.col("station_code")), F.lit(":{"), *fields, F.lit("}}"))
+    return staged.withColumn("data", data).drop("_texts", "_kinds")
