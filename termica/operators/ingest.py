@@ -193,3 +193,25 @@ def join_station_readings(catalog: DataFrame, readings: DataFrame) -> DataFrame:
     from termica.operators.sizing import broadcast_if_small
 
     return readings.join(broadcast_if_small(catalog), "station_code", "inner")
+
+
+# Reference SQL (DuckDB) for the catalog and day filters, used by the tests to
+# check the jobs with a second engine over the same tables.
+STATE_ENTRIES_SQL = """
+SELECT * FROM station_catalog WHERE state = 'PE'
+"""
+
+AUTOMATIC_LIST_SQL = """
+SELECT * FROM station_catalog WHERE station_type = 'T'
+"""
+
+BOTH_LISTS_SQL = """
+SELECT * FROM station_catalog WHERE station_type = 'T'
+UNION ALL
+SELECT * FROM station_catalog WHERE station_type = 'M'
+"""
+
+PREVIOUS_DAY_REQUESTS_SQL = """
+SELECT * FROM daily_fetches
+WHERE request_day = CAST(timezone('America/Sao_Paulo', TIMESTAMPTZ '2024-01-16 12:00:00+00') AS DATE) - 1
+"""

@@ -292,3 +292,25 @@ def approx_heat_index_quantiles_by_state(
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
         .select("state", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+# Reference SQL (DuckDB): share of each home state's listed stations with a device.
+DEVICE_COVERAGE_SQL = """
+WITH norm AS (
+  SELECT station_code, upper(trim(state, ' \t\n\r\f' || chr(11))) AS st FROM station_catalog
+), counted AS (
+  SELECT station_code, st, count(*) AS n FROM norm WHERE st IS NOT NULL GROUP BY station_code, st
+), home AS (
+  SELECT station_code, arg_min(st, (-n, st)) AS state FROM counted GROUP BY station_code
+), stations AS (
+  SELECT DISTINCT station_code FROM station_catalog
+)
+SELECT h.state,
+       count(*)::BIGINT AS stations,
+       count(d.station_code)::BIGINT AS with_device,
+       count(d.station_code) / count(*) AS share
+FROM stations s
+LEFT JOIN home h USING (station_code)
+LEFT JOIN device_registry d USING (station_code)
+GROUP BY h.state
+"""
