@@ -53,21 +53,18 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
         records,
         {"_w": J.strict_wrapped(data)},
         {"_valid": J.is_valid_json(F.col("_w")), "_top": J.as_object(J.root_value(F.col("_w")))},
-        {"_keys": F.when(top.isNotNull(), F.json_object_keys(data))},
-        {"station_code": F.when(F.size("_keys") > F.lit(0), F.get(F.col("_keys"), 0))},
+        {"_top_texts": F.when(top.isNotNull(), J.object_texts(data))},
+        {"station_code": F.get(F.map_keys(F.col("_top_texts")), 0)},
         {"_inner": J.as_object(F.try_element_at(top, F.col("station_code")))},
         {"error": error},
-        {"_inner_text": F.when(ok, F.try_element_at(J.object_texts(data), F.col("station_code")))},
-        {"_texts": J.object_texts(F.col("_inner_text"))},
+        {"_texts": F.when(ok, J.object_texts(F.try_element_at(F.col("_top_texts"), F.col("station_code"))))},
         {
             **J.field_texts(F.col("_texts")),
-            "extra_keys": F.when(
-                ok, F.filter(F.json_object_keys(F.col("_inner_text")), lambda k: ~k.isin(*J.READING_KEYS))
-            ),
+            "extra_keys": F.filter(F.map_keys(F.col("_texts")), lambda k: ~k.isin(*J.READING_KEYS)),
             "station_fields": F.when(ok, inner),
         },
     )
-    return decoded.drop("_w", "_valid", "_top", "_keys", "_inner", "_inner_text", "_texts")
+    return decoded.drop("_w", "_valid", "_top", "_top_texts", "_inner", "_texts")
 
 
 def fill_missing_markers(decoded: DataFrame) -> DataFrame:
@@ -117,31 +114,19 @@ def encode_envelopes(readings: DataFrame) -> DataFrame:
     The value holds exactly the six fields with their original JSON values:
     strings are quoted, numbers and booleans keep the text the parser read
     (``76.0`` stays ``76.0``), and an absent field is written as null.
-    Decoding the record gives back the reading's six field texts.
+    Decoding the record gives back the reading's six field texts. Needs the
+    six text columns and ``quoted`` (see ``first_reading_per_station``).
     """
-    kinds = F.col("_kinds")
-    texts = F.col("_texts")
-
-    def token(key: str) -> Column:
-        kind = F.try_element_at(kinds, F.lit(key))
-        text = F.try_element_at(texts, F.lit(key))
+    def token(i: int, column: str) -> Column:
+        text = F.col(column)
         return (
-            F.when(kind.isNull() | (kind == F.lit("VOID")), F.lit("null"))
-            .when(kind == F.lit("STRING"), json_string(text))
+            F.when(text.isNull(), F.lit("null"))
+            .when(F.get(F.col("quoted"), i), json_string(text))
             .otherwise(text)
         )
 
     fields = []
-    for i, key in enumerate(J.READING_KEYS):
-        fields += [F.lit(("," if i else "") + f'"{key}":'), token(key)]
-    staged = J.staged(
-        readings,
-        {
-            "_texts": J.object_texts(F.col("element_json")),
-            "_kinds": F.transform_values(
-                J.as_object(F.expr("try_parse_json(element_json)")), lambda k, v: F.schema_of_variant(v)
-            ),
-        },
-    )
+    for i, (key, column) in enumerate(J.READING_FIELDS):
+        fields += [F.lit(("," if i else "") + f'"{key}":'), token(i, column)]
     data = F.concat(F.lit("{"), json_string(F.col("station_code")), F.lit(":{"), *fields, F.lit("}}"))
-    return staged.withColumn("data", data).drop("_texts", "_kinds")
+    return readings.withColumn("data", data)

@@ -86,21 +86,29 @@ def select_previous_day(fetches: DataFrame, as_of, tz: str = SAO_PAULO) -> DataF
 # ---------------------------------------------------------------- answers
 
 
-def with_fetch_outcome(fetches: DataFrame, body: str = "body", status: str = "http_status") -> DataFrame:
-    """Add ``outcome``: usable, fetch_failed, bad_body or no_reading for each request."""
+def with_fetch_outcome(
+    fetches: DataFrame, body: str = "body", status: str = "http_status", keep_first: bool = False
+) -> DataFrame:
+    """Add ``outcome``: usable, fetch_failed, bad_body or no_reading for each request.
+
+    With ``keep_first`` the parsed first element is kept as ``_e0``
+    (``map<string,variant>``) for :func:`with_first_element`.
+    """
     arr = F.col("_arr")
     outcome = (
         F.when(F.col(status).isNull() | (F.col(status) != F.lit(200)), F.lit(FETCH_FAILED))
         .when(F.col(body).isNull() | arr.isNull(), F.lit(BAD_BODY))
-        .when((F.size(arr) == F.lit(0)) | J.as_object(F.get(arr, 0)).isNull(), F.lit(NO_READING))
+        .when(F.col("_e0").isNull(), F.lit(NO_READING))
         .otherwise(F.lit(USABLE))
     )
-    return J.staged(
+    out = J.staged(
         fetches,
         {"_w": F.when(F.col(status) == F.lit(200), J.strict_wrapped(F.col(body)))},
         {"_arr": J.as_array(J.root_value(F.col("_w")))},
+        {"_e0": J.as_object(F.get(arr, 0))},
         {"outcome": outcome},
     ).drop("_w", "_arr")
+    return out if keep_first else out.drop("_e0")
 
 
 def split_failed_fetches(fetches: DataFrame) -> DataFrame:
@@ -108,27 +116,38 @@ def split_failed_fetches(fetches: DataFrame) -> DataFrame:
     return with_fetch_outcome(fetches)
 
 
-def with_first_element(usable: DataFrame, body: str = "body") -> DataFrame:
-    """Add the six field texts of element 0 and its JSON text, ``element_json``."""
-    return J.staged(
-        usable,
-        {"element_json": F.get(J.array_texts(F.col(body)), 0)},
-        {"_texts": J.object_texts(F.col("element_json"))},
-        J.field_texts(F.col("_texts")),
-    ).drop("_texts")
+def with_first_element(usable: DataFrame, body: str = "body", with_types: bool = False) -> DataFrame:
+    """Add the six field texts of element 0 of each usable answer.
+
+    With ``with_types`` (which needs ``_e0`` from
+    ``with_fetch_outcome(..., keep_first=True)``) also add ``quoted``: which
+    of the six were JSON strings. A text is null for a JSON null or an absent
+    key, so texts and ``quoted`` are enough to write every value back with
+    its JSON type.
+    """
+    first = {"_texts": J.object_texts(F.get(J.array_texts(F.col(body)), 0))}
+    if with_types:
+        first["quoted"] = F.array(
+            *[F.startswith(F.to_json(F.try_element_at(F.col("_e0"), F.lit(k))), F.lit('"')) for k in J.READING_KEYS]
+        )
+    out = J.staged(usable, first, J.field_texts(F.col("_texts"))).drop("_texts")
+    return out.drop("_e0") if "_e0" in out.columns else out
 
 
-def first_reading_per_station(fetches: DataFrame) -> DataFrame:
+def first_reading_per_station(fetches: DataFrame, with_types: bool = False) -> DataFrame:
     """One raw reading per (station_code, obs_day): element 0 of the latest usable answer.
 
-    Columns: station_code, obs_day, fetch_id, fetched_at, the six field texts
-    (temp_mean, temp_min, temp_max, humidity, obs_date_text, station_name)
-    and element_json, the element's JSON text for re-encoding.
+    Columns: station_code, obs_day, fetch_id, fetched_at and the six field
+    texts (temp_mean, temp_min, temp_max, humidity, obs_date_text,
+    station_name); with ``with_types`` also ``quoted``, which fields were
+    JSON strings, for re-encoding.
     """
-    usable = split_failed_fetches(fetches.select("station_code", "request_day", "fetch_id", "fetched_at", "http_status", "body"))
-    usable = usable.where(F.col("outcome") == F.lit(USABLE))
-    extracted = with_first_element(usable)
-    payload = ["fetch_id", "fetched_at", *J.TEXT_COLUMNS, "element_json"]
+    usable = with_fetch_outcome(
+        fetches.select("station_code", "request_day", "fetch_id", "fetched_at", "http_status", "body"),
+        keep_first=with_types,
+    ).where(F.col("outcome") == F.lit(USABLE))
+    extracted = with_first_element(usable, with_types=with_types)
+    payload = ["fetch_id", "fetched_at", *J.TEXT_COLUMNS] + (["quoted"] if with_types else [])
     chosen = extracted.groupBy("station_code", "request_day").agg(
         F.max_by(F.struct(*payload), F.struct("fetched_at", "fetch_id")).alias("r")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termica.functions import heat as H
-from termica.functions.numbers import is_junk
 from termica.operators import envelopes as E
 from termica.operators.fence import fence
 from termica.operators.measures import classify_heat_alerts, compute_heat_index, measured
@@ -36,16 +35,23 @@ ENRICHED_COLUMNS = (
 
 
 def _bad_number() -> F.Column:
-    """The formula would read a junk value (the reference raised on these)."""
+    """The formula would read a junk value (the reference raised on these).
+
+    Junk fields are those listed in ``bad_fields`` by the coercion step.
+    """
+
+    def junk(key: str) -> F.Column:
+        return F.array_contains(F.col("bad_fields"), F.lit(key))
+
     mean_present = F.col("temp_mean").isNotNull() | F.col("imputed")
     return (
-        (is_junk("temp_mean") & F.col("humidity").isNotNull())
-        | (is_junk("humidity") & mean_present)
+        (junk("TEMP_MED") & F.col("humidity").isNotNull())
+        | (junk("UMID_MED") & mean_present)
         | (
             F.col("temp_mean").isNull()
             & F.col("temp_min").isNotNull()
             & F.col("temp_max").isNotNull()
-            & (is_junk("temp_min") | is_junk("temp_max"))
+            & (junk("TEMP_MIN") | junk("TEMP_MAX"))
         )
     )
 
@@ -64,6 +70,7 @@ def enrich_records(records: DataFrame, mode: str = H.COMPAT) -> DataFrame:
     df = fence(compute_heat_index(df, mode))
     df = fence(classify_heat_alerts(df, mode))
     ok = F.col("error").isNull()
+    df = df.withColumn("_fields_out", F.when(ok, F.expr(E.enriched_fields_sql())))
     return df.withColumns(
         {
             "temp_mean_c": F.when(ok, F.col("temp_mean_c")),
@@ -71,10 +78,10 @@ def enrich_records(records: DataFrame, mode: str = H.COMPAT) -> DataFrame:
             "imputed": F.when(ok, F.col("imputed")),
             "heat_index_c": F.when(ok, F.col("heat_index_c")),
             "alert": F.when(ok, F.col("alert")),
-            "enriched": F.when(ok, E.encode_enriched_column()),
-            "body": F.when(ok, E.telemetry_body_column()),
+            "enriched": F.when(ok, F.to_json(F.create_map(F.col("station_code"), F.col("_fields_out")))),
+            "body": F.when(ok, F.to_json(F.array(F.col("_fields_out")))),
         }
-    )
+    ).drop("_fields_out")
 
 
 def route_to_devices(enriched: DataFrame, registry: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def daily_ingest(
     entries = ingest.filter_stations_by_state(catalog, state).select("station_code", "station_type")
     day = ingest.previous_day(as_of, tz)
     day_fetches = ingest.select_previous_day(fetches, as_of, tz)
-    readings = ingest.first_reading_per_station(day_fetches)
+    readings = ingest.first_reading_per_station(day_fetches, with_types=True)
     small_entries = broadcast_if_small(entries)
     matched = readings.join(small_entries, "station_code", "inner")
     records = envelope_records(matched, key_by_station).withColumn("published_at", F.current_timestamp())

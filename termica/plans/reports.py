@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termica.functions import heat as H
-from termica.functions.json import READING_KEYS, STRICT_JSON
+from termica.functions.json import TEXT_COLUMNS
 from termica.operators import ingest
 from termica.operators.measures import heat_regime, measured, with_both_modes, with_heat
 from termica.operators.sizing import broadcast_if_small
@@ -160,16 +160,13 @@ def fetch_failure_summary(fetches: DataFrame) -> DataFrame:
 
 def fetch_retry_resolution(fetches: DataFrame) -> DataFrame:
     """Attempts per requested station-day, the answer that counts, and revisions."""
-    outcomes = ingest.split_failed_fetches(fetches)
-    usable = outcomes.where(F.col("outcome") == F.lit(ingest.USABLE))
-    element = F.get(F.from_json(F.col("body"), "array<string>", STRICT_JSON), 0)
-    texts = F.from_json(element, "map<string,string>", STRICT_JSON)
-    fields = F.struct(*[F.try_element_at(texts, F.lit(k)).alias(k) for k in READING_KEYS])
+    outcomes = ingest.with_fetch_outcome(fetches)
+    usable = ingest.with_first_element(outcomes.where(F.col("outcome") == F.lit(ingest.USABLE)))
     per_usable = usable.select(
         "station_code",
         "request_day",
         F.struct("fetched_at", "fetch_id").alias("order"),
-        fields.alias("fields"),
+        F.struct(*TEXT_COLUMNS).alias("fields"),
     )
     chosen = per_usable.groupBy("station_code", "request_day").agg(
         F.max("order").alias("chosen"),

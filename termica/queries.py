@@ -269,7 +269,8 @@ def fill_missing_markers(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """The station-keyed record the producer publishes for every reading."""
-    return E.encode_envelopes(_readings(spark, root)).select("station_code", "obs_day", "data")
+    readings = ingest.first_reading_per_station(T.daily_fetches(spark, root), with_types=True)
+    return E.encode_envelopes(readings).select("station_code", "obs_day", "data")
 
 
 def enrich_records(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
@@ -413,7 +414,8 @@ def daily_ingest(
 def record_publish(spark: SparkSession, root: str, key_by_station: bool = False) -> DataFrame:
     """Append one station-keyed record per reading to a record log."""
     log = f"{run_dir(spark, 'record_publish')}/log"
-    return landing.record_publish(_readings(spark, root), log, key_by_station)
+    readings = ingest.first_reading_per_station(T.daily_fetches(spark, root), with_types=True)
+    return landing.record_publish(readings, log, key_by_station)
 
 
 def telemetry_deliver(spark: SparkSession, root: str) -> DataFrame:

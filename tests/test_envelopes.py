@@ -107,7 +107,7 @@ def test_enrich_bad_numbers_and_passes(spark):
 def test_encode_round_trip(spark, sf0001):
     from termica.sources import tables as T
 
-    readings = ingest.first_reading_per_station(T.daily_fetches(spark, sf0001))
+    readings = ingest.first_reading_per_station(T.daily_fetches(spark, sf0001), with_types=True)
     encoded = E.encode_envelopes(readings).select("station_code", "obs_day", "data", *E.J.TEXT_COLUMNS)
     rows = encoded.withColumns({"shard_id": F.lit("s"), "sequence_number": F.monotonically_increasing_id().cast("string"),
                                 "partition_key": F.lit("1"), "published_at": F.current_timestamp()})
