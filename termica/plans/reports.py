@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termica.functions import heat as H
+from termica.functions import json as J
 from termica.functions.json import TEXT_COLUMNS
 from termica.operators import ingest
 from termica.operators.measures import heat_regime, measured, with_both_modes, with_heat
@@ -159,27 +160,27 @@ def fetch_failure_summary(fetches: DataFrame) -> DataFrame:
 
 
 def fetch_retry_resolution(fetches: DataFrame) -> DataFrame:
-    """Attempts per requested station-day, the answer that counts, and revisions."""
+    """Attempts per requested station-day, the answer that counts, and revisions.
+
+    One aggregation over the fetch log: aggregates over usable answers only
+    see usable rows through ``when``, so the log is shuffled once.
+    """
     outcomes = ingest.with_fetch_outcome(fetches)
-    usable = ingest.with_first_element(outcomes.where(F.col("outcome") == F.lit(ingest.USABLE)))
-    per_usable = usable.select(
-        "station_code",
-        "request_day",
-        F.struct("fetched_at", "fetch_id").alias("order"),
-        F.struct(*TEXT_COLUMNS).alias("fields"),
+    usable = F.col("outcome") == F.lit(ingest.USABLE)
+    parsed = J.staged(
+        outcomes,
+        {"_texts": F.when(usable, J.object_texts(F.get(J.array_texts(F.col("body")), 0)))},
+        {"fields": F.when(usable, F.struct(*[expr.alias(name) for name, expr in J.field_texts(F.col("_texts")).items()]))},
     )
-    chosen = per_usable.groupBy("station_code", "request_day").agg(
-        F.max("order").alias("chosen"),
-        F.count_distinct("fields").alias("versions"),
-    )
-    attempts = outcomes.groupBy("station_code", "request_day").agg(
+    per_day = parsed.groupBy("station_code", "request_day").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("outcome") == F.lit(ingest.USABLE)).alias("usable_attempts"),
+        F.count_if(usable).alias("usable_attempts"),
         F.count_distinct("run_id").alias("runs"),
         F.min("fetched_at").alias("first_fetched_at"),
+        F.max(F.when(usable, F.struct("fetched_at", "fetch_id"))).alias("chosen"),
+        F.count_distinct("fields").alias("versions"),
     )
-    joined = attempts.join(chosen, ["station_code", "request_day"], "left")
-    return joined.select(
+    return per_day.select(
         "station_code",
         "request_day",
         "attempts",
@@ -188,7 +189,7 @@ def fetch_retry_resolution(fetches: DataFrame) -> DataFrame:
         "first_fetched_at",
         F.col("chosen.fetch_id").alias("chosen_fetch_id"),
         F.col("chosen.fetched_at").alias("chosen_fetched_at"),
-        F.coalesce(F.col("versions") > F.lit(1), F.lit(False)).alias("revised"),
+        (F.col("versions") > F.lit(1)).alias("revised"),
     )
 
 
