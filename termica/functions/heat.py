@@ -159,6 +159,38 @@ def heat_index_c(mean_c: str, humidity: str, mode: str = COMPAT) -> Column:
     return F.expr(heat_index_c_sql(mean_c, humidity, mode))
 
 
+def staged_heat_index(df, mean_c: str, humidity: str, out: str, modes: dict[str, str] | None = None):
+    """Add the rounded heat index in stages: T and R, then S and P, then each mode's value.
+
+    The formula uses T about twenty times and P in three branches. Computing
+    them as their own columns keeps the generated code small, which matters
+    for compile time, while the arithmetic and its order stay those of
+    :func:`heat_index_f_sql`. ``modes`` maps output column to mode; by
+    default ``{out: "compat"}``.
+    """
+    modes = modes or {out: COMPAT}
+    for mode in modes.values():
+        _check_mode(mode)
+    t, r = "`_hi_t`", "`_hi_r`"
+    df = df.withColumns(
+        {"_hi_t": F.expr(to_fahrenheit_sql(_q(mean_c))), "_hi_r": F.col(humidity)}
+    )
+    df = df.withColumns({"_hi_s": F.expr(simple_index_sql(t, r)), "_hi_p": F.expr(rothfusz_sql(t, r))})
+    s, p = "`_hi_s`", "`_hi_p`"
+    values = {}
+    for column, mode in modes.items():
+        humid_factor = f"(87.0D * {t})" if mode == COMPAT else f"(87.0D - {t})"
+        f_value = (
+            f"(CASE WHEN {t} IS NULL OR {r} IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {s} < 80.0D THEN {s} "
+            f"WHEN {_dry_sql(t, r)} THEN ({p} - (3.25D - 0.25D * {r}) * sqrt((17.0D - abs({t} - 95.0D)) / 17.0D)) "
+            f"WHEN {_humid_sql(t, r)} THEN ({p} + 0.02D * ({r} - 85.0D) * {humid_factor}) "
+            f"ELSE {p} END)"
+        )
+        values[column] = F.expr(round2_sql(to_celsius_sql(f_value)))
+    return df.withColumns(values).drop("_hi_t", "_hi_r", "_hi_s", "_hi_p")
+
+
 def regime(mean_c: str, humidity: str) -> Column:
     return F.expr(regime_sql(mean_c, humidity))
 

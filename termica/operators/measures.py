@@ -72,7 +72,7 @@ def convert_temperatures(df: DataFrame) -> DataFrame:
 
 def compute_heat_index(df: DataFrame, mode: str = H.COMPAT, name: str = "heat_index_c") -> DataFrame:
     """Add the rounded heat index in degrees C from ``temp_mean_c`` and ``humidity_pct``."""
-    return df.withColumn(name, H.heat_index_c("temp_mean_c", "humidity_pct", mode))
+    return H.staged_heat_index(df, "temp_mean_c", "humidity_pct", name, {name: mode})
 
 
 def classify_heat_alerts(
@@ -101,7 +101,6 @@ def with_heat(readings: DataFrame, mode: str = H.COMPAT) -> DataFrame:
 def with_both_modes(readings: DataFrame) -> DataFrame:
     """Heat index and alert in both modes: compat_c, corrected_c, compat_alert, corrected_alert."""
     df = measured(readings)
-    df = compute_heat_index(df, H.COMPAT, "compat_c")
-    df = fence(compute_heat_index(df, H.CORRECTED, "corrected_c"))
+    df = fence(H.staged_heat_index(df, "temp_mean_c", "humidity_pct", "compat_c", {"compat_c": H.COMPAT, "corrected_c": H.CORRECTED}))
     df = classify_heat_alerts(df, H.COMPAT, "compat_c", "compat_alert")
     return fence(classify_heat_alerts(df, H.CORRECTED, "corrected_c", "corrected_alert"))
