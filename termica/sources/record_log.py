@@ -11,15 +11,15 @@ Kafka) can take its place by passing a format and options to
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termica.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
 
-START_FILE = "_start_at.json"
+START_FILE = "_start_at"
 
 
 class TargetNotReady(RuntimeError):
@@ -91,26 +91,24 @@ def record_stream(
     return reader.load(log_dir) if fmt in ("parquet", "json", "orc", "csv", "text") else reader.load()
 
 
-def saved_start(checkpoint_dir: str, start_at: _dt.datetime | str) -> str:
+def saved_start(spark: SparkSession, checkpoint_dir: str, start_at: _dt.datetime | str) -> str:
     """The start instant saved beside the checkpoint, saving ``start_at`` on first start.
 
     A file source's ``latestFirst`` only reorders the backlog, so "start at
     the latest position" is kept as a cutoff on ``published_at`` that a
-    restart reads back instead of taking a new one.
+    restart reads back instead of taking a new one. The instant is a one-row
+    table under the checkpoint folder, written with Spark so it lives on the
+    same shared file system.
     """
-    local = _local_path(checkpoint_dir)
-    if local is None:
-        raise ValueError("the start instant is kept beside a checkpoint on a mounted file system")
-    os.makedirs(local, exist_ok=True)
-    path = os.path.join(local, START_FILE)
-    if os.path.exists(path):
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)["start_at"]
+    path = f"{checkpoint_dir.rstrip('/')}/{START_FILE}"
+    try:
+        saved = spark.read.json(path).first()
+        if saved is not None:
+            return saved["start_at"]
+    except AnalysisException:
+        pass
     text = start_at.isoformat(sep=" ") if isinstance(start_at, _dt.datetime) else str(start_at)
-    tmp = path + ".tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"start_at": text}, fh)
-    os.replace(tmp, path)
+    spark.createDataFrame([(text,)], "start_at string").coalesce(1).write.mode("errorifexists").json(path)
     return text
 
 
@@ -122,7 +120,7 @@ def record_stream_source(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The log as a stream that starts at ``start_at`` the first time and keeps that start."""
-    start = saved_start(checkpoint_dir, start_at)
+    start = saved_start(spark, checkpoint_dir, start_at)
     stream = record_stream(spark, log_dir, max_files_per_trigger)
     return stream.where(F.col("published_at") >= utc_instant(start))
 

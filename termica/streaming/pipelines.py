@@ -14,8 +14,7 @@ applied to a streaming DataFrame. Outputs are either
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,17 +64,20 @@ def start_batches(
     )
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows into ``folder/batch_id=<n>``, replacing a retried write."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{folder}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame | None:
+def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
     """All rows of a change log with their ``batch_id``, or None before the first batch."""
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" not in local and not (os.path.isdir(local) and any(n.startswith("batch_id=") for n in os.listdir(local))):
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
         return None
-    return spark.read.parquet(folder)
 
 
 def resolve_latest(log: DataFrame, keys: list[str], order) -> DataFrame:
@@ -187,9 +189,13 @@ def daily_count_handler(spark: SparkSession, latest_dir: str, deltas_dir: str, m
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = _accepted_latest(batch, keys, mode).persist()
         try:
+            # The days a batch touches are few (recent days plus late arrivals),
+            # and the merged values are partitioned by day, so only those
+            # partitions are read back.
+            days = [r.obs_day for r in incoming.select("obs_day").distinct().collect()]
             log = read_log(spark, latest_dir)
-            if log is not None:
-                log = log.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
+            if log is not None and days:
+                log = log.where(F.col("obs_day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).drop("batch_id")
                 before = resolve_latest(
                     log.join(incoming.select(*keys), keys, "left_semi"), keys, record_order()
                 )
@@ -203,7 +209,7 @@ def daily_count_handler(spark: SparkSession, latest_dir: str, deltas_dir: str, m
                 deltas = plus.unionByName(minus)
             else:
                 deltas = incoming.select("obs_day", "alert", F.lit(1).alias("delta"))
-            write_batch(incoming, latest_dir, batch_id)
+            write_batch(incoming, latest_dir, batch_id, partition_by="obs_day")
             write_batch(deltas.groupBy("obs_day", "alert").agg(F.sum("delta").alias("delta")), deltas_dir, batch_id)
         finally:
             incoming.unpersist()
