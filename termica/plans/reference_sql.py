@@ -120,3 +120,127 @@ STATE_DAILY_REPORT_CORRECTED_SQL = STATE_DAILY_REPORT_SQL.replace(STATION_DAY_HE
 
 # First reading texts, as the readings job returns them.
 FIRST_READINGS_SQL = STATION_DAY_READINGS_SQL
+
+_HOME_STATES = """
+SELECT station_code, arg_min(st, (-n, st)) AS state
+FROM (SELECT station_code, upper(trim(state, ' \t\n\r\f' || chr(11))) AS st, count(*) AS n
+      FROM station_catalog WHERE state IS NOT NULL GROUP BY 1, 2)
+GROUP BY station_code
+"""
+
+# Stations per home state, day and alert.
+ALERT_COUNTS_BY_STATE_DAY_SQL = f"""
+SELECT s.state, h.obs_day, h.alert, count(*)::BIGINT AS stations
+FROM ({STATION_DAY_HEAT_SQL}) h LEFT JOIN ({_HOME_STATES}) s USING (station_code)
+GROUP BY 1, 2, 3
+"""
+
+# Missing, filled and unfillable means per home state.
+IMPUTATION_BY_STATE_SQL = f"""
+SELECT s.state, count(*)::BIGINT AS readings,
+       count_if(h.temp_mean IS NULL)::BIGINT AS mean_missing,
+       count_if(h.imputed)::BIGINT AS imputed,
+       count_if(h.temp_mean IS NULL AND NOT h.imputed)::BIGINT AS not_imputable,
+       count_if(h.temp_mean IS NOT NULL AND h.mean_raw IS NULL)::BIGINT AS mean_junk
+FROM ({STATION_DAY_HEAT_SQL}) h LEFT JOIN ({_HOME_STATES}) s USING (station_code)
+GROUP BY 1
+"""
+
+# Monthly heat summary per station.
+STATION_MONTHLY_SQL = f"""
+SELECT station_code, CAST(date_trunc('month', obs_day) AS DATE) AS month,
+       count(*)::BIGINT AS reading_days, count(heat_index_c)::BIGINT AS index_days,
+       avg(heat_index_c) AS avg_heat_index_c, max(heat_index_c) AS max_heat_index_c,
+       count_if(alert IN ('PERIGO', 'PERIGO EXTREMO'))::BIGINT AS danger_days,
+       count_if(imputed)::BIGINT AS imputed_days
+FROM ({STATION_DAY_HEAT_SQL})
+GROUP BY 1, 2
+"""
+
+# The ten hottest station-days of each home state.
+HOTTEST_TOP_TEN_SQL = f"""
+SELECT * FROM (
+  SELECT s.state, CAST(row_number() OVER (PARTITION BY s.state ORDER BY h.heat_index_c DESC, h.station_code, h.obs_day) AS INTEGER) AS rank,
+         h.station_code, h.obs_day, h.heat_index_c, h.alert
+  FROM ({STATION_DAY_HEAT_SQL}) h JOIN ({_HOME_STATES}) s USING (station_code)
+  WHERE h.heat_index_c IS NOT NULL AND s.state IS NOT NULL
+) WHERE rank <= 10
+"""
+
+# Changes of a station's alert between consecutive reported days.
+ALERT_TRANSITIONS_SQL = f"""
+SELECT station_code, obs_day, alert, prev_day, prev_alert, CAST(obs_day - prev_day AS INTEGER) AS gap_days
+FROM (
+  SELECT station_code, obs_day, alert,
+         lag(obs_day) OVER (PARTITION BY station_code ORDER BY obs_day) AS prev_day,
+         lag(alert) OVER (PARTITION BY station_code ORDER BY obs_day) AS prev_alert
+  FROM ({STATION_DAY_HEAT_SQL})
+) WHERE prev_day IS NOT NULL AND alert <> prev_alert
+"""
+
+# Every request with its outcome.
+FETCH_OUTCOMES_SQL = """
+SELECT fetch_id, station_code, request_day, http_status,
+       CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'fetch_failed'
+            WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'ARRAY' THEN 'bad_body'
+            WHEN json_array_length(body) = 0 OR json_type(body, '$[0]') <> 'OBJECT' THEN 'no_reading'
+            ELSE 'usable' END AS outcome
+FROM daily_fetches
+"""
+
+# Requests, outcomes, stations and arrival span per producer run.
+FETCH_RUN_SUMMARY_SQL = f"""
+SELECT o.run_id, count(*)::BIGINT AS fetches,
+       count_if(outcome = 'usable')::BIGINT AS usable, count_if(outcome = 'fetch_failed')::BIGINT AS fetch_failed,
+       count_if(outcome = 'bad_body')::BIGINT AS bad_body, count_if(outcome = 'no_reading')::BIGINT AS no_reading,
+       count(DISTINCT o.station_code)::BIGINT AS stations,
+       min(o.fetched_at) AS first_fetched_at, max(o.fetched_at) AS last_fetched_at
+FROM (SELECT f.*, x.outcome FROM daily_fetches f JOIN ({FETCH_OUTCOMES_SQL}) x USING (fetch_id)) o
+GROUP BY o.run_id
+"""
+
+# Listed PE stations with readings but no device.
+UNROUTED_PE_STATIONS_SQL = f"""
+SELECT station_code, count(*)::BIGINT AS reading_days, max(obs_day) AS last_day
+FROM ({STATION_DAY_READINGS_SQL}) r
+WHERE station_code IN (SELECT station_code FROM station_catalog WHERE state = 'PE')
+  AND station_code NOT IN (SELECT station_code FROM device_registry)
+GROUP BY station_code
+"""
+
+# Both formulas on every reading with an index, and their differences.
+AUDIT_SQL = f"""
+SELECT a.station_code, a.obs_day, a.heat_index_c AS compat_c, b.heat_index_c AS corrected_c,
+       a.heat_index_c - b.heat_index_c AS difference_c, a.alert AS compat_alert, b.alert AS corrected_alert,
+       a.alert <> b.alert AS alert_changed
+FROM ({STATION_DAY_HEAT_SQL}) a JOIN ({STATION_DAY_HEAT_CORRECTED_SQL}) b USING (station_code, obs_day)
+WHERE a.heat_index_c IS NOT NULL
+"""
+
+# Readings whose index or alert changes when corrected.
+DIFFERENCES_SQL = f"""
+SELECT a.station_code, a.obs_day, a.temp_mean_c, a.humidity_pct, a.heat_index_c AS compat_c, b.heat_index_c AS corrected_c,
+       a.heat_index_c - b.heat_index_c AS difference_c, a.alert AS compat_alert, b.alert AS corrected_alert
+FROM ({STATION_DAY_HEAT_SQL}) a JOIN ({STATION_DAY_HEAT_CORRECTED_SQL}) b USING (station_code, obs_day)
+WHERE a.heat_index_c IS NOT NULL AND (a.heat_index_c <> b.heat_index_c OR a.alert <> b.alert)
+"""
+
+# Filled means and flags of every reading.
+IMPUTED_MEANS_SQL = f"""
+SELECT station_code, obs_day, temp_mean_c, imputed, temp_mean IS NULL AND NOT imputed AS imputable_failed
+FROM ({STATION_DAY_HEAT_SQL})
+"""
+
+# Mean, minimum and maximum in degrees Fahrenheit.
+FAHRENHEIT_SQL = f"""
+SELECT station_code, obs_day, temp_mean_c * 9e0 / 5e0 + 32e0 AS temp_mean_f,
+       lo * 9e0 / 5e0 + 32e0 AS temp_min_f, hi * 9e0 / 5e0 + 32e0 AS temp_max_f
+FROM ({STATION_DAY_HEAT_SQL})
+"""
+
+# The PE report for every day, one row per listed station and day.
+STATE_BACKFILL_SQL = f"""
+SELECT station_code, obs_day, station_name, temp_mean_c, humidity_pct, heat_index_c, alert
+FROM ({STATION_DAY_HEAT_SQL})
+WHERE station_code IN (SELECT station_code FROM station_catalog WHERE state = 'PE')
+"""
