@@ -88,9 +88,9 @@ def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataF
 def stream_fanout(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """Enrich each batch once and feed the preview, the telemetry sink and the quarantine."""
     run = _Run(spark, "stream_fanout", root)
-    registry = T.device_registry(spark, root)
-    handler = P.fanout_handler(registry, run.path("preview"), run.path("telemetry"), run.path("quarantine"), mode=mode)
-    _finish(P.start_batches(run.stream(), handler, run.path("checkpoint"), FINITE))
+    rows = P.telemetry_stream(run.stream(), T.device_registry(spark, root), mode)
+    handler = P.fanout_handler(run.path("preview"), run.path("telemetry"), run.path("quarantine"))
+    _finish(P.start_batches(rows, handler, run.path("checkpoint"), FINITE))
     out = _read(spark, run.path("telemetry"), "request_id string, shard_id string, sequence_number string, station_code string, device_ref string, body string, published_at timestamp")
     return out.select("shard_id", "sequence_number", "station_code", "device_ref", "body")
 
@@ -98,9 +98,9 @@ def stream_fanout(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataF
 def preview_batches(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """The first ten raw and ten enriched records of every micro-batch."""
     run = _Run(spark, "preview_batches", root)
-    registry = T.device_registry(spark, root)
-    handler = P.fanout_handler(registry, run.path("preview"), run.path("telemetry"), run.path("quarantine"), mode=mode)
-    _finish(P.start_batches(run.stream(), handler, run.path("checkpoint"), FINITE))
+    rows = P.telemetry_stream(run.stream(), T.device_registry(spark, root), mode)
+    handler = P.fanout_handler(run.path("preview"), run.path("telemetry"), run.path("quarantine"))
+    _finish(P.start_batches(rows, handler, run.path("checkpoint"), FINITE))
     log = P.read_log(spark, run.path("preview"))
     if log is None:
         return spark.createDataFrame([], "batch_id int, kind string, shard_id string, sequence_number string, text string")
@@ -110,12 +110,10 @@ def preview_batches(spark: SparkSession, root: str, mode: str = H.COMPAT) -> Dat
 def stream_to_telemetry(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """The whole consumer as a stream: enrich, route, deliver, and keep each row's fate."""
     run = _Run(spark, "stream_to_telemetry", root)
-    registry = T.device_registry(spark, root)
+    rows = P.telemetry_stream(run.stream(), T.device_registry(spark, root), mode)
     transport = telemetry.FileOutbox(run.path("outbox"))
-    handler = P.delivery_handler(
-        registry, run.path("rows"), run.path("outcomes"), run.path("failed_deliveries"), transport, mode
-    )
-    _finish(P.start_batches(run.stream(), handler, run.path("checkpoint"), FINITE))
+    handler = P.delivery_handler(run.path("rows"), run.path("outcomes"), run.path("failed_deliveries"), transport)
+    _finish(P.start_batches(rows, handler, run.path("checkpoint"), FINITE))
     out = _read(spark, run.path("rows"), "shard_id string, sequence_number string, station_code string, error string, device_ref string, body string, published_at timestamp")
     return out.select("shard_id", "sequence_number", "station_code", "error", "device_ref", "body")
 
@@ -153,7 +151,8 @@ def stream_latest_alert_per_station(spark: SparkSession, root: str, mode: str =
     """A table of each station's most recently published index and alert."""
     run = _Run(spark, "stream_latest_alert_per_station", root)
     keys = ["station_code"]
-    _finish(P.start_batches(run.stream(), P.upsert_handler(spark, run.path("table"), keys, mode), run.path("checkpoint"), FINITE))
+    handler = P.upsert_handler(run.path("table"), keys)
+    _finish(P.start_batches(P.accepted_stream(run.stream(), mode), handler, run.path("checkpoint"), FINITE))
     out = P.read_upserted(spark, run.path("table"), keys)
     if out is None:
         return spark.createDataFrame([], "station_code string, obs_day date, heat_index_c double, alert string, published_at timestamp")
@@ -164,7 +163,8 @@ def station_day_upsert(spark: SparkSession, root: str, mode: str = H.COMPAT) ->
     """A table of one current enriched row per station-day, merged batch by batch."""
     run = _Run(spark, "station_day_upsert", root)
     keys = ["station_code", "obs_day"]
-    _finish(P.start_batches(run.stream(), P.upsert_handler(spark, run.path("table"), keys, mode), run.path("checkpoint"), FINITE))
+    handler = P.upsert_handler(run.path("table"), keys)
+    _finish(P.start_batches(P.accepted_stream(run.stream(), mode), handler, run.path("checkpoint"), FINITE))
     out = P.read_upserted(spark, run.path("table"), keys)
     cols = ["station_code", "obs_day", "shard_id", "sequence_number", "published_at", "temp_mean_c", "humidity_pct", "heat_index_c", "alert"]
     if out is None:
@@ -175,8 +175,8 @@ def station_day_upsert(spark: SparkSession, root: str, mode: str = H.COMPAT) ->
 def stream_daily_alert_counts(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """Stations per measurement day and alert, moved between alerts as station-days are revised."""
     run = _Run(spark, "stream_daily_alert_counts", root)
-    handler = P.daily_count_handler(spark, run.path("latest"), run.path("deltas"), mode)
-    _finish(P.start_batches(run.stream(), handler, run.path("checkpoint"), FINITE))
+    handler = P.daily_count_handler(spark, run.path("latest"), run.path("deltas"))
+    _finish(P.start_batches(P.accepted_stream(run.stream(), mode), handler, run.path("checkpoint"), FINITE))
     out = P.read_daily_counts(spark, run.path("deltas"))
     if out is None:
         return spark.createDataFrame([], "obs_day date, alert string, stations bigint")
@@ -194,8 +194,9 @@ def stream_state_alert_feed(spark: SparkSession, root: str, state: str = "PE", m
 def stream_alert_change_events(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """An event whenever a station's alert differs from its previous record's, in arrival order."""
     run = _Run(spark, "stream_alert_change_events", root)
-    handler = P.change_event_handler(spark, run.path("history"), run.path("events"), mode)
-    _finish(P.start_batches(run.stream(), handler, run.path("checkpoint"), FINITE))
+    handler = P.change_event_handler(spark, run.path("history"), run.path("events"))
+    accepted = P.enriched_stream(run.stream(), mode).where("error IS NULL")
+    _finish(P.start_batches(accepted, handler, run.path("checkpoint"), FINITE))
     out = P.read_change_events(spark, run.path("events"))
     if out is None:
         return spark.createDataFrame([], "station_code string, shard_id string, sequence_number string, published_at timestamp, prev_alert string, alert string")

@@ -66,10 +66,13 @@ def start_batches(
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows into ``folder/batch_id=<n>``, replacing a retried write."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{folder}/batch_id={batch_id}")
+        # One task per partition value, so each value gets one file per batch.
+        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+            f"{folder}/batch_id={batch_id}"
+        )
+    else:
+        df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -100,15 +103,17 @@ def telemetry_stream(stream: DataFrame, registry: DataFrame, mode: str = H.COMPA
     return consumer.stream_to_telemetry(stream, registry, mode)
 
 
-def fanout_handler(registry: DataFrame, preview_dir: str, telemetry_dir: str, quarantine_dir: str, rows: int = 10, mode: str = H.COMPAT):
-    """``foreachBatch`` handler: enrich once, then feed the preview, telemetry and quarantine sinks."""
+def fanout_handler(preview_dir: str, telemetry_dir: str, quarantine_dir: str, rows: int = 10):
+    """``foreachBatch`` handler over enriched, routed rows (:func:`telemetry_stream`).
+
+    The batch is computed once (persisted) and feeds the preview (first
+    ``rows`` raw and enriched records), the telemetry sink and the quarantine.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = consumer.stream_to_telemetry(batch, registry, mode).persist()
+        routed = batch.persist()
         try:
-            raw = batch.orderBy(*KEY).limit(rows).select(
-                F.lit("raw").alias("kind"), *KEY, F.col("data").alias("text")
-            )
+            raw = routed.orderBy(*KEY).limit(rows).select(F.lit("raw").alias("kind"), *KEY, F.col("data").alias("text"))
             good = routed.where(F.col("error").isNull())
             enriched = good.orderBy(*KEY).limit(rows).select(
                 F.lit("enriched").alias("kind"), *KEY, F.col("enriched").alias("text")
@@ -126,17 +131,16 @@ def fanout_handler(registry: DataFrame, preview_dir: str, telemetry_dir: str, qu
     return handle
 
 
-def delivery_handler(registry: DataFrame, rows_dir: str, outcomes_dir: str, failures_dir: str, transport: telemetry.Transport, mode: str = H.COMPAT):
-    """``foreachBatch`` handler of the whole consumer: enrich, route, deliver, record failures."""
+def delivery_handler(rows_dir: str, outcomes_dir: str, failures_dir: str, transport: telemetry.Transport):
+    """``foreachBatch`` handler over enriched, routed rows: keep each row's fate, deliver, record failures."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = consumer.stream_to_telemetry(batch, registry, mode).persist()
+        rows = batch.persist()
         try:
             write_batch(
                 rows.select(*KEY, "station_code", "error", "device_ref", "body", "published_at"), rows_dir, batch_id
             )
-            requests = consumer.build_telemetry_requests(rows)
-            outcomes = telemetry.deliver(requests, transport).persist()
+            outcomes = telemetry.deliver(consumer.build_telemetry_requests(rows), transport).persist()
             write_batch(outcomes, outcomes_dir, batch_id)
             write_batch(telemetry.failed_deliveries(outcomes), failures_dir, batch_id)
             outcomes.unpersist()
@@ -149,21 +153,26 @@ def delivery_handler(registry: DataFrame, rows_dir: str, outcomes_dir: str, fail
 # ---------------------------------------------------------------- tables of current values
 
 
-def _accepted_latest(batch: DataFrame, keys: list[str], mode: str) -> DataFrame:
-    accepted = SR.accepted_with_day(consumer.enrich_records(batch, mode))
+def accepted_stream(stream: DataFrame, mode: str = H.COMPAT) -> DataFrame:
+    """Accepted records with a valid measurement day, enriched on the stream."""
+    return SR.accepted_with_day(consumer.enrich_records(stream, mode))
+
+
+def _accepted_latest(accepted: DataFrame, keys: list[str]) -> DataFrame:
     cols = ["obs_day", "shard_id", "sequence_number", "published_at", "temp_mean_c", "humidity_pct", "heat_index_c", "alert"]
     cols = [c for c in cols if c not in keys]
-    winners = accepted.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), record_order()).alias("r"), F.count(F.lit(1)).alias("_n")
-    )
+    winners = accepted.groupBy(*keys).agg(F.max_by(F.struct(*cols), record_order()).alias("r"))
     return winners.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def upsert_handler(spark: SparkSession, table_dir: str, keys: list[str], mode: str = H.COMPAT):
-    """``foreachBatch`` merge of each batch's latest record per key into a change-log table."""
+def upsert_handler(table_dir: str, keys: list[str]):
+    """``foreachBatch`` merge of each batch's latest accepted record per key into a change-log table.
+
+    Runs over :func:`accepted_stream` rows.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_accepted_latest(batch, keys, mode), table_dir, batch_id)
+        write_batch(_accepted_latest(batch, keys), table_dir, batch_id)
 
     return handle
 
@@ -176,7 +185,7 @@ def read_upserted(spark: SparkSession, table_dir: str, keys: list[str]) -> DataF
     return resolve_latest(log, keys, record_order())
 
 
-def daily_count_handler(spark: SparkSession, latest_dir: str, deltas_dir: str, mode: str = H.COMPAT):
+def daily_count_handler(spark: SparkSession, latest_dir: str, deltas_dir: str):
     """``foreachBatch`` upkeep of station-day values and per (day, alert) count changes.
 
     For each station-day touched by the batch the handler compares the
@@ -187,7 +196,7 @@ def daily_count_handler(spark: SparkSession, latest_dir: str, deltas_dir: str, m
     keys = ["station_code", "obs_day"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = _accepted_latest(batch, keys, mode).persist()
+        incoming = _accepted_latest(batch, keys).persist()
         try:
             # The days a batch touches are few (recent days plus late arrivals),
             # and the merged values are partitioned by day, so only those
@@ -236,10 +245,11 @@ def read_daily_counts(spark: SparkSession, deltas_dir: str) -> DataFrame | None:
     )
 
 
-def change_event_handler(spark: SparkSession, history_dir: str, events_dir: str, mode: str = H.COMPAT):
+def change_event_handler(spark: SparkSession, history_dir: str, events_dir: str):
     """``foreachBatch`` upkeep of alert-change events per station in arrival order.
 
-    Each batch appends its accepted records to a history log. For every
+    Runs over accepted records (no error) of the enriched stream. Each batch
+    appends its accepted records to a history log. For every
     station it touches, the events from the batch's earliest record onwards
     are recomputed (records arriving out of order can change the previous
     record of later ones) and written with an ``is_event`` flag; readers take
@@ -247,13 +257,7 @@ def change_event_handler(spark: SparkSession, history_dir: str, events_dir: str,
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = (
-            consumer.enrich_records(batch, mode)
-            .where(F.col("error").isNull())
-            .select("station_code", *KEY, "published_at", "alert")
-            .dropDuplicates(KEY)
-            .persist()
-        )
+        accepted = batch.select("station_code", *KEY, "published_at", "alert").dropDuplicates(KEY).persist()
         try:
             write_batch(accepted, history_dir, batch_id)
             history = read_log(spark, history_dir).where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
