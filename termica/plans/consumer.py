@@ -35,7 +35,7 @@ ENRICHED_COLUMNS = (
 
 
 def _bad_number() -> F.Column:
-    """The formula would read a junk value (the reference raised on these).
+    """The formula would read a junk value, which the service cannot compute with.
 
     Junk fields are those listed in ``bad_fields`` by the coercion step.
     """

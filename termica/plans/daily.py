@@ -10,7 +10,6 @@ broadcast side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termica.functions.heat import COMPAT
 from termica.operators import ingest

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from termica.functions import heat as H
 from termica.functions import json as J
-from termica.functions.json import TEXT_COLUMNS
 from termica.operators import ingest
 from termica.operators.measures import heat_regime, measured, with_both_modes, with_heat
 from termica.operators.sizing import broadcast_if_small

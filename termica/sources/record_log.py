@@ -3,8 +3,8 @@
 The producer appends records to a folder of Parquet files with the columns
 ``sequence_number, shard_id, partition_key, data, published_at``; the
 consumer reads the folder as a Structured Streaming file source, which
-remembers in its checkpoint which files it has read. A broker (Kinesis,
-Kafka) can take its place by passing a format and options to
+remembers in its checkpoint which files it has read. A message broker
+can take its place by passing a format and options to
 :func:`record_stream`; none is installed here.
 """
 

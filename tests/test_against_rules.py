@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from termica import queries as Q
-from tests import reference_rules as R
+from tests import row_rules as R
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
