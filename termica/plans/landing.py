@@ -124,3 +124,16 @@ def telemetry_deliver(requests: DataFrame, transport: telemetry.Transport, outco
     """Send every request once through ``transport`` and keep one outcome row per request."""
     telemetry.deliver(requests, transport).write.mode("append").parquet(outcomes_dir)
     return requests.sparkSession.read.parquet(outcomes_dir)
+
+
+def delivery_summary_by_device(outcomes: DataFrame) -> DataFrame:
+    """Per device: requests delivered and failed, attempts, and the span of sends."""
+    return outcomes.groupBy("device_ref").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status") == F.lit(telemetry.DELIVERED)).alias("delivered"),
+        F.count_if(F.col("status") == F.lit(telemetry.DELIVERY_FAILED)).alias("failed"),
+        F.sum("attempts").cast("bigint").alias("attempts"),
+        F.count_distinct("station_code").alias("stations"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+    )

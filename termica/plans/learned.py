@@ -139,3 +139,13 @@ def reading_anomaly_flags(fetches: DataFrame, z_limit: float = 3.5, accuracy: in
         "flags",
         (F.size("flags") > F.lit(0)).alias("is_anomaly"),
     )
+
+
+def forecast_accuracy_by_state(forecast: DataFrame, home: DataFrame) -> DataFrame:
+    """Held-out forecast error per home state: rows, RMSE of the index, share of alerts right."""
+    held = forecast.where(F.col("holdout") & F.col("actual_heat_index_c").isNotNull()).join(home, "station_code", "left")
+    return held.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(F.pow(F.col("predicted_heat_index_c") - F.col("actual_heat_index_c"), 2))).alias("rmse"),
+        F.avg((F.col("predicted_alert") == F.col("actual_alert")).cast("double")).alias("alert_accuracy"),
+    )

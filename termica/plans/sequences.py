@@ -54,3 +54,22 @@ def alert_transitions(fetches: DataFrame, mode: str = H.COMPAT) -> DataFrame:
         "prev_alert",
         F.datediff("obs_day", "prev_day").cast("int").alias("gap_days"),
     )
+
+
+# Rank of each alert level; N/A has no rank and never counts as a rise.
+ALERT_RANK = {H.NORMAL: 0, H.CAUTION: 1, H.EXTREME_CAUTION: 2, H.DANGER: 3, H.EXTREME_DANGER: 4}
+
+
+def alert_escalations(fetches: DataFrame, min_levels: int = 2, mode: str = H.COMPAT) -> DataFrame:
+    """Readings whose alert is at least ``min_levels`` above the station's previous reported day.
+
+    Built on :func:`alert_transitions`; ``N/A`` on either side is not a level here.
+    """
+    rank = F.create_map(*[x for k, v in ALERT_RANK.items() for x in (F.lit(k), F.lit(v))])
+    changes = alert_transitions(fetches, mode).withColumns(
+        {"_r": F.try_element_at(rank, F.col("alert")), "_p": F.try_element_at(rank, F.col("prev_alert"))}
+    )
+    rises = changes.withColumn("levels", (F.col("_r") - F.col("_p")).cast("int"))
+    return rises.where(F.col("levels") >= F.lit(min_levels)).select(
+        "station_code", "obs_day", "prev_day", "prev_alert", "alert", "levels", "gap_days"
+    )

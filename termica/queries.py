@@ -424,3 +424,25 @@ def telemetry_deliver(spark: SparkSession, root: str) -> DataFrame:
     routed = consumer.route_to_devices(_enriched(spark, root), T.device_registry(spark, root))
     requests = consumer.build_telemetry_requests(routed)
     return landing.telemetry_deliver(requests, telemetry.FileOutbox(f"{base}/outbox"), f"{base}/outcomes")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def alert_escalations(spark: SparkSession, root: str, min_levels: int = 2) -> DataFrame:
+    """Station-days whose alert rose by ``min_levels`` or more since the previous reported day."""
+    return sequences.alert_escalations(T.daily_fetches(spark, root), min_levels)
+
+
+def delivery_summary_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: telemetry requests delivered and failed in one delivery run."""
+    return landing.delivery_summary_by_device(telemetry_deliver(spark, root))
+
+
+def forecast_accuracy_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of the next-day forecast per home state."""
+    from termica.operators.sizing import broadcast_if_small
+
+    forecast = learned.next_day_alert_forecast(T.daily_fetches(spark, root))
+    home = broadcast_if_small(ST.home_states(T.station_catalog(spark, root)))
+    return learned.forecast_accuracy_by_state(forecast, home)

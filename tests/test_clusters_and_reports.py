@@ -110,3 +110,30 @@ def test_enrichment_is_narrow(spark, sf001):
     plan = plan_text(Q.enrich_records(spark, sf001))
     assert "Exchange hashpartitioning" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_alert_escalations_are_transitions_of_two_levels(spark, sf001):
+    rank = {"NORMAL": 0, "CAUTELA": 1, "CAUTELA EXTREMA": 2, "PERIGO": 3, "PERIGO EXTREMO": 4}
+    transitions = Q.alert_transitions(spark, sf001).collect()
+    expected = {
+        (t.station_code, t.obs_day)
+        for t in transitions
+        if t.alert in rank and t.prev_alert in rank and rank[t.alert] - rank[t.prev_alert] >= 2
+    }
+    got = Q.alert_escalations(spark, sf001).collect()
+    assert {(r.station_code, r.obs_day) for r in got} == expected
+    assert all(r.levels >= 2 for r in got)
+
+
+def test_delivery_summary_counts_every_request(spark, sf0001):
+    summary = Q.delivery_summary_by_device(spark, sf0001).collect()
+    requests = Q.build_telemetry_requests(spark, sf0001).count()
+    assert sum(r.requests for r in summary) == requests
+    assert all(r.delivered + r.failed == r.requests for r in summary)
+
+
+def test_forecast_accuracy_by_state(spark, sf001):
+    rows = Q.forecast_accuracy_by_state(spark, sf001).collect()
+    total = learned.forecast_accuracy(Q.next_day_alert_forecast(spark, sf001)).first().rows
+    assert sum(r.rows for r in rows) == total
+    assert all(0.0 <= r.alert_accuracy <= 1.0 for r in rows)
