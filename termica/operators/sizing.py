@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 250_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``bound_by`` is a table with at least as many rows as ``df`` (the catalog
+    a per-station summary is aggregated from, say); counting that plain scan
+    is cheaper than running the aggregation only to count its result.
+    """
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -20,7 +20,7 @@ from termica.operators.stations import home_states
 
 
 def _with_home_state(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    return readings.join(broadcast_if_small(home_states(catalog)), "station_code", "left")
+    return readings.join(broadcast_if_small(home_states(catalog), bound_by=catalog), "station_code", "left")
 
 
 def heat_readings(fetches: DataFrame, mode: str = H.COMPAT) -> DataFrame:

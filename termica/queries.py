@@ -444,5 +444,6 @@ def forecast_accuracy_by_state(spark: SparkSession, root: str) -> DataFrame:
     from termica.operators.sizing import broadcast_if_small
 
     forecast = learned.next_day_alert_forecast(T.daily_fetches(spark, root))
-    home = broadcast_if_small(ST.home_states(T.station_catalog(spark, root)))
+    catalog = T.station_catalog(spark, root)
+    home = broadcast_if_small(ST.home_states(catalog), bound_by=catalog)
     return learned.forecast_accuracy_by_state(forecast, home)

@@ -245,46 +245,79 @@ def read_daily_counts(spark: SparkSession, deltas_dir: str) -> DataFrame | None:
     )
 
 
-def change_event_handler(spark: SparkSession, history_dir: str, events_dir: str):
+def change_event_handler(spark: SparkSession, history_dir: str, events_dir: str, tails_dir: str | None = None):
     """``foreachBatch`` upkeep of alert-change events per station in arrival order.
 
     Runs over accepted records (no error) of the enriched stream. Each batch
-    appends its accepted records to a history log. For every
-    station it touches, the events from the batch's earliest record onwards
-    are recomputed (records arriving out of order can change the previous
-    record of later ones) and written with an ``is_event`` flag; readers take
-    each record's latest flag.
+    appends its records to a history log and each touched station's last
+    record to a small tails log. For a station whose new records all come
+    after its last record so far (the usual case), the events are those of
+    the new records, looked back from that last record. A station that
+    receives a record older than its last one has its events recomputed from
+    the earliest new record on, reading its history; later records can then
+    change their previous record. Events are written with an ``is_event``
+    flag and readers take each record's latest flag.
     """
+    tails_dir = tails_dir or f"{history_dir}_tails"
+    cols = ["station_code", *KEY, "published_at", "alert"]
+
+    def with_prev(slice_: DataFrame) -> DataFrame:
+        return previous_in_order(
+            slice_.withColumn("_day", F.to_date("published_at")), "station_code", "_order", "_day", ["alert"]
+        )
+
+    def events_of(prev: DataFrame) -> DataFrame:
+        return prev.where(~F.col("_anchor")).select(
+            "station_code",
+            *KEY,
+            "published_at",
+            "prev_alert",
+            "alert",
+            (F.col("prev_alert").isNotNull() & (F.col("prev_alert") != F.col("alert"))).alias("is_event"),
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.select("station_code", *KEY, "published_at", "alert").dropDuplicates(KEY).persist()
+        new = batch.select(*cols).dropDuplicates(KEY).withColumn("_order", record_order()).persist()
         try:
-            write_batch(accepted, history_dir, batch_id)
-            history = read_log(spark, history_dir).where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
-            history = history.dropDuplicates(KEY).withColumn("_order", record_order())
-            first_new = accepted.withColumn("_order", record_order()).groupBy("station_code").agg(
-                F.min("_order").alias("_lo")
-            )
-            touched = history.join(first_new, "station_code", "inner")
-            tail = touched.where(F.col("_order") >= F.col("_lo")).drop("_lo")
-            before = touched.where(F.col("_order") < F.col("_lo")).groupBy("station_code").agg(
-                F.max_by(F.struct("shard_id", "sequence_number", "published_at", "alert", "_order"), F.col("_order")).alias("p")
-            ).select("station_code", "p.*").withColumn("_anchor", F.lit(True))
-            slice_ = tail.withColumn("_anchor", F.lit(False)).unionByName(before)
-            with_prev = previous_in_order(
-                slice_.withColumn("_day", F.to_date("published_at")), "station_code", "_order", "_day", ["alert"]
-            )
-            events = with_prev.where(~F.col("_anchor")).select(
-                "station_code",
-                *KEY,
-                "published_at",
-                "prev_alert",
-                "alert",
-                (F.col("prev_alert").isNotNull() & (F.col("prev_alert") != F.col("alert"))).alias("is_event"),
+            write_batch(new.drop("_order"), history_dir, batch_id)
+            first_new = new.groupBy("station_code").agg(F.min("_order").alias("_lo"))
+            tails_log = read_log(spark, tails_dir)
+            if tails_log is None:
+                tails = spark.createDataFrame([], new.schema).drop("_order").withColumn("_order", record_order())
+            else:
+                earlier = tails_log.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
+                tails = resolve_latest(earlier.join(first_new.select("station_code"), "station_code", "left_semi"), ["station_code"], record_order())
+                tails = tails.withColumn("_order", record_order())
+            placed = first_new.join(tails.select("station_code", F.col("_order").alias("_tail")), "station_code", "left")
+            in_order = placed.where(F.col("_tail").isNull() | (F.col("_lo") > F.col("_tail"))).select("station_code")
+            late = placed.where(F.col("_tail").isNotNull() & (F.col("_lo") <= F.col("_tail"))).select("station_code", "_lo")
+
+            # Stations whose new records all follow their last record: the batch and that record.
+            simple = new.join(in_order, "station_code", "left_semi").withColumn("_anchor", F.lit(False)).unionByName(
+                tails.join(in_order, "station_code", "left_semi").withColumn("_anchor", F.lit(True))
             )
+            events = events_of(with_prev(simple))
+            late = late.persist()
+            if late.limit(1).count() > 0:
+                # Stations with a record older than their last one: history from the earliest new record on.
+                history = read_log(spark, history_dir).where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
+                touched = history.join(late, "station_code", "inner").dropDuplicates(KEY).withColumn("_order", record_order())
+                tail_part = touched.where(F.col("_order") >= F.col("_lo")).drop("_lo").withColumn("_anchor", F.lit(False))
+                before = (
+                    touched.where(F.col("_order") < F.col("_lo"))
+                    .groupBy("station_code")
+                    .agg(F.max_by(F.struct(*KEY, "published_at", "alert", "_order"), F.col("_order")).alias("p"))
+                    .select("station_code", "p.*")
+                    .withColumn("_anchor", F.lit(True))
+                )
+                events = events.unionByName(events_of(with_prev(tail_part.unionByName(before))))
             write_batch(events, events_dir, batch_id)
+            last = new.groupBy("station_code").agg(F.max_by(F.struct(*KEY, "published_at", "alert"), F.col("_order")).alias("r"))
+            last = last.select("station_code", "r.*")
+            write_batch(last, tails_dir, batch_id)
+            late.unpersist()
         finally:
-            accepted.unpersist()
+            new.unpersist()
 
     return handle
 
