@@ -42,6 +42,9 @@ READING_FIELDS = (
     ("DC_NOME", "station_name"),
 )
 MEASURE_KEYS = ("TEMP_MED", "TEMP_MIN", "TEMP_MAX", "UMID_MED")
+
+# The parser options above as a SQL map literal, for ``from_json`` in SQL text.
+STRICT_JSON_SQL = "map(" + ", ".join(f"'{k}', '{v}'" for k, v in STRICT_JSON.items()) + ")"
 READING_KEYS = tuple(k for k, _ in READING_FIELDS)
 TEXT_COLUMNS = tuple(c for _, c in READING_FIELDS)
 

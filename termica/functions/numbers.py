@@ -80,8 +80,7 @@ def numeric_value(text: str) -> Column:
 
 def numeric_text_value(text: str) -> Column:
     """The double of a numeric text, before the finiteness check (``1e999`` gives infinity)."""
-    body = F.regexp_extract(F.col(text), NUMBER_PATTERN, 1)
-    return F.nullif(body, F.lit("")).try_cast("double")
+    return F.expr(f"try_cast(nullif(regexp_extract(`{text}`, {_sql_string(NUMBER_PATTERN)}, 1), '') AS DOUBLE)")
 
 
 def is_junk(text: str) -> Column:

@@ -39,29 +39,36 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     ``station_fields`` holds the station object as ``map<string,variant>``
     for re-encoding. Each parse is its own projection so it runs once per row.
     """
-    data = F.col("data")
-    top = F.col("_top")
-    inner = F.col("_inner")
-    present = F.array(*[F.map_contains_key(inner, F.lit(k)) for k in J.MEASURE_KEYS])
-    error = (
-        F.when(~F.col("_valid"), F.lit(BAD_JSON))
-        .when(top.isNull() | F.col("station_code").isNull() | inner.isNull(), F.lit(BAD_ENVELOPE))
-        .when(F.array_contains(present, F.lit(False)), F.lit(MISSING_FIELD))
-    )
-    ok = F.col("error").isNull()
+    opts = J.STRICT_JSON_SQL
+    present = ", ".join(f"map_contains_key(_inner, '{k}')" for k in J.MEASURE_KEYS)
+    six = ", ".join(f"'{k}'" for k in J.READING_KEYS)
+    fields = {col: F.expr(f"try_element_at(_texts, '{key}')") for key, col in J.READING_FIELDS}
     decoded = J.staged(
         records,
-        {"_w": J.strict_wrapped(data)},
-        {"_valid": J.is_valid_json(F.col("_w")), "_top": J.as_object(J.root_value(F.col("_w")))},
-        {"_top_texts": F.when(top.isNotNull(), J.object_texts(data))},
-        {"station_code": F.get(F.map_keys(F.col("_top_texts")), 0)},
-        {"_inner": J.as_object(F.try_element_at(top, F.col("station_code")))},
-        {"error": error},
-        {"_texts": F.when(ok, J.object_texts(F.try_element_at(F.col("_top_texts"), F.col("station_code"))))},
+        {"_w": F.expr(f"from_json(concat('[', data, ']'), 'array<variant>', {opts})")},
+        {
+            "_valid": F.expr("coalesce(size(_w) = 1, false)"),
+            "_top": F.expr("try_variant_get(CASE WHEN size(_w) = 1 THEN get(_w, 0) END, '$', 'map<string,variant>')"),
+        },
+        {"_top_texts": F.expr(f"CASE WHEN _top IS NOT NULL THEN from_json(data, 'map<string,string>', {opts}) END")},
+        {"station_code": F.expr("get(map_keys(_top_texts), 0)")},
+        {"_inner": F.expr("try_variant_get(try_element_at(_top, station_code), '$', 'map<string,variant>')")},
+        {
+            "error": F.expr(
+                f"CASE WHEN NOT _valid THEN '{BAD_JSON}' "
+                f"WHEN _top IS NULL OR station_code IS NULL OR _inner IS NULL THEN '{BAD_ENVELOPE}' "
+                f"WHEN array_contains(array({present}), false) THEN '{MISSING_FIELD}' END"
+            )
+        },
+        {
+            "_texts": F.expr(
+                f"CASE WHEN error IS NULL THEN from_json(try_element_at(_top_texts, station_code), 'map<string,string>', {opts}) END"
+            )
+        },
         {
-            **J.field_texts(F.col("_texts")),
-            "extra_keys": F.filter(F.map_keys(F.col("_texts")), lambda k: ~k.isin(*J.READING_KEYS)),
-            "station_fields": F.when(ok, inner),
+            **fields,
+            "extra_keys": F.expr(f"filter(map_keys(_texts), k -> NOT k IN ({six}))"),
+            "station_fields": F.expr("CASE WHEN error IS NULL THEN _inner END"),
         },
     )
     return decoded.drop("_w", "_valid", "_top", "_top_texts", "_inner", "_texts")

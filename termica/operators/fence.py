@@ -14,9 +14,8 @@ whole-stage code.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def fence(df: DataFrame) -> DataFrame:
     """The same rows and columns, with the defining expressions hidden from the optimizer."""
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termica.functions import heat as H
-from termica.functions.numbers import numeric_text_value, round2, to_fahrenheit
+from termica.functions.numbers import numeric_text_value, round2_sql, to_fahrenheit
 from termica.operators.fence import fence
 
 MEASURES = (
@@ -33,12 +33,12 @@ def coerce_measures(readings: DataFrame) -> DataFrame:
     """
     parsed = readings.withColumns({num: numeric_text_value(text) for _, text, num in MEASURES})
     finite = parsed.withColumns(
-        {num: F.when(F.abs(F.col(num)) != F.lit(float("inf")), F.col(num)) for _, _, num in MEASURES}
+        {num: F.expr(f"CASE WHEN abs(`{num}`) != double('infinity') THEN `{num}` END") for _, _, num in MEASURES}
     )
-    flagged = [
-        F.when(F.col(text).isNotNull() & F.col(num).isNull(), F.lit(key)) for key, text, num in MEASURES
-    ]
-    return finite.withColumn("bad_fields", F.filter(F.array(*flagged), lambda x: x.isNotNull()))
+    flagged = ", ".join(
+        f"CASE WHEN `{text}` IS NOT NULL AND `{num}` IS NULL THEN '{key}' END" for key, text, num in MEASURES
+    )
+    return finite.withColumn("bad_fields", F.expr(f"filter(array({flagged}), x -> x IS NOT NULL)"))
 
 
 def impute_mean_temperature(coerced: DataFrame) -> DataFrame:
@@ -47,14 +47,13 @@ def impute_mean_temperature(coerced: DataFrame) -> DataFrame:
     Adds ``imputed`` and ``imputable_failed``; ``temp_mean_c`` becomes the
     mean the heat index uses. A junk mean is never imputed.
     """
-    missing = F.col("temp_mean").isNull()
-    can = missing & F.col("temp_min_c").isNotNull() & F.col("temp_max_c").isNotNull()
-    midpoint = round2((F.col("temp_max_c") + F.col("temp_min_c")) / F.lit(2.0))
+    can = "(temp_mean IS NULL AND temp_min_c IS NOT NULL AND temp_max_c IS NOT NULL)"
+    midpoint = round2_sql("(temp_max_c + temp_min_c) / 2.0D")
     return coerced.withColumns(
         {
-            "temp_mean_c": F.when(can, midpoint).otherwise(F.col("temp_mean_c")),
-            "imputed": can,
-            "imputable_failed": missing & ~can,
+            "temp_mean_c": F.expr(f"CASE WHEN {can} THEN {midpoint} ELSE temp_mean_c END"),
+            "imputed": F.expr(can),
+            "imputable_failed": F.expr(f"temp_mean IS NULL AND NOT {can}"),
         }
     )
 

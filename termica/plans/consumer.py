@@ -39,20 +39,11 @@ def _bad_number() -> F.Column:
 
     Junk fields are those listed in ``bad_fields`` by the coercion step.
     """
-
-    def junk(key: str) -> F.Column:
-        return F.array_contains(F.col("bad_fields"), F.lit(key))
-
-    mean_present = F.col("temp_mean").isNotNull() | F.col("imputed")
-    return (
-        (junk("TEMP_MED") & F.col("humidity").isNotNull())
-        | (junk("UMID_MED") & mean_present)
-        | (
-            F.col("temp_mean").isNull()
-            & F.col("temp_min").isNotNull()
-            & F.col("temp_max").isNotNull()
-            & (junk("TEMP_MIN") | junk("TEMP_MAX"))
-        )
+    return F.expr(
+        "(array_contains(bad_fields, 'TEMP_MED') AND humidity IS NOT NULL)"
+        " OR (array_contains(bad_fields, 'UMID_MED') AND (temp_mean IS NOT NULL OR imputed))"
+        " OR (temp_mean IS NULL AND temp_min IS NOT NULL AND temp_max IS NOT NULL"
+        " AND (array_contains(bad_fields, 'TEMP_MIN') OR array_contains(bad_fields, 'TEMP_MAX')))"
     )
 
 
@@ -69,19 +60,13 @@ def enrich_records(records: DataFrame, mode: str = H.COMPAT) -> DataFrame:
     )
     df = fence(compute_heat_index(df, mode))
     df = fence(classify_heat_alerts(df, mode))
-    ok = F.col("error").isNull()
-    df = df.withColumn("_fields_out", F.when(ok, F.expr(E.enriched_fields_sql())))
-    return df.withColumns(
-        {
-            "temp_mean_c": F.when(ok, F.col("temp_mean_c")),
-            "humidity_pct": F.when(ok, F.col("humidity_pct")),
-            "imputed": F.when(ok, F.col("imputed")),
-            "heat_index_c": F.when(ok, F.col("heat_index_c")),
-            "alert": F.when(ok, F.col("alert")),
-            "enriched": F.when(ok, F.to_json(F.create_map(F.col("station_code"), F.col("_fields_out")))),
-            "body": F.when(ok, F.to_json(F.array(F.col("_fields_out")))),
-        }
-    ).drop("_fields_out")
+    df = df.withColumn("_fields_out", F.expr(f"CASE WHEN error IS NULL THEN {E.enriched_fields_sql()} END"))
+    return df.selectExpr(
+        "* EXCEPT (temp_mean_c, humidity_pct, imputed, heat_index_c, alert, _fields_out)",
+        *[f"CASE WHEN error IS NULL THEN {c} END AS {c}" for c in ("temp_mean_c", "humidity_pct", "imputed", "heat_index_c", "alert")],
+        "CASE WHEN error IS NULL THEN to_json(map(station_code, _fields_out)) END AS enriched",
+        "CASE WHEN error IS NULL THEN to_json(array(_fields_out)) END AS body",
+    )
 
 
 def route_to_devices(enriched: DataFrame, registry: DataFrame) -> DataFrame:
