@@ -100,16 +100,6 @@ def enriched_fields_sql(fields: str = "station_fields") -> str:
     return f"map_concat({replaced}, map('HI', {hi}, 'HI_ALERTA', CAST(alert AS VARIANT)))"
 
 
-def encode_enriched_column(fields: str = "station_fields") -> Column:
-    """``{"<station>": {...enriched fields...}}`` as JSON text."""
-    return F.expr(f"to_json(map(station_code, {enriched_fields_sql(fields)}))")
-
-
-def telemetry_body_column(fields: str = "station_fields") -> Column:
-    """The one-element JSON array a device receives: the enriched fields without the station key."""
-    return F.expr(f"to_json(array({enriched_fields_sql(fields)}))")
-
-
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string literal, quotes and escapes included."""
     return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
