@@ -43,6 +43,11 @@ class _Run:
         return RL.record_stream(self.spark, self.log, FILES_PER_BATCH)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for stateful streams: the cluster's default parallelism."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -130,7 +135,9 @@ def stream_hourly_record_counts(spark: SparkSession, root: str, mode: str = H.CO
     """Accepted and rejected rows per hour of arrival, updated as rows arrive."""
     run = _Run(spark, "stream_hourly_record_counts", root)
     counts = P.hourly_counts_stream(run.stream(), T.device_registry(spark, root), mode)
-    _finish(P.start_batches(counts, P.hourly_count_handler(run.path("counts")), run.path("checkpoint"), FINITE, "update"))
+    with P.state_partitions(spark, _state_partitions(spark)):
+        query = P.start_batches(counts, P.hourly_count_handler(run.path("counts")), run.path("checkpoint"), FINITE, "update")
+    _finish(query)
     out = P.read_hourly_counts(spark, run.path("counts"))
     if out is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, accepted bigint, rejected bigint")
@@ -141,7 +148,9 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each record once: copies read a second time are dropped as the stream is read."""
     run = _Run(spark, "stream_dedup", root)
     deduped = run.stream().dropDuplicates(["shard_id", "sequence_number"])
-    _finish(P.start_file_sink(deduped, run.path("sink"), run.path("checkpoint"), FINITE))
+    with P.state_partitions(spark, _state_partitions(spark)):
+        query = P.start_file_sink(deduped, run.path("sink"), run.path("checkpoint"), FINITE)
+    _finish(query)
     return spark.read.parquet(run.path("sink")).select(
         "shard_id", "sequence_number", "partition_key", "data", "published_at"
     )
@@ -187,7 +196,9 @@ def stream_state_alert_feed(spark: SparkSession, root: str, state: str = "PE", m
     """A live feed of danger-level records of one state's listed stations."""
     run = _Run(spark, "stream_state_alert_feed", root)
     feed = P.state_feed_stream(run.stream(), T.station_catalog(spark, root), state, mode)
-    _finish(P.start_file_sink(feed, run.path("feed"), run.path("checkpoint"), FINITE))
+    with P.state_partitions(spark, _state_partitions(spark)):
+        query = P.start_file_sink(feed, run.path("feed"), run.path("checkpoint"), FINITE)
+    _finish(query)
     return spark.read.parquet(run.path("feed"))
 
 

@@ -14,6 +14,8 @@ applied to a streaming DataFrame. Outputs are either
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,26 @@ KEY = list(E.RECORD_KEY)
 # ---------------------------------------------------------------- sinks
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries inside this block to give them ``n`` state partitions.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its number of state partitions in its checkpoint for good, so the
+    setting only needs to hold while ``start()`` runs; it is restored after.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_file_sink(
     df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
