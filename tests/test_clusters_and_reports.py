@@ -137,3 +137,36 @@ def test_forecast_accuracy_by_state(spark, sf001):
     total = learned.forecast_accuracy(Q.next_day_alert_forecast(spark, sf001)).first().rows
     assert sum(r.rows for r in rows) == total
     assert all(0.0 <= r.alert_accuracy <= 1.0 for r in rows)
+
+
+def test_modes_agree_outside_the_humid_case(spark, sf001):
+    from termica.functions import heat as H
+    from termica.operators import ingest
+    from termica.operators.measures import with_both_modes
+    from termica.sources import tables as T
+
+    df = with_both_modes(ingest.first_reading_per_station(T.daily_fetches(spark, sf001)))
+    df = df.withColumn("regime", H.regime("temp_mean_c", "humidity_pct"))
+    outside = df.where(F.col("regime") != "humid")
+    assert outside.where(~F.col("compat_c").eqNullSafe(F.col("corrected_c"))).count() == 0
+    assert df.where(F.col("regime") == "humid").where(F.col("compat_c") == F.col("corrected_c")).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from collections import Counter
+
+    from termica.plans import consumer
+    from termica.sources import tables as T
+
+    records = T.stream_records(spark, sf001)
+    cols = ["shard_id", "sequence_number", "station_code", "error", "heat_index_c", "alert", "enriched"]
+    bags = [
+        Counter(tuple(r) for r in consumer.enrich_records(records.repartition(n)).select(*cols).collect())
+        for n in (1, 3, 11)
+    ]
+    assert bags[0] == bags[1] == bags[2]
+
+
+def test_lookups_are_broadcast_joins(spark, sf001):
+    assert "BroadcastHashJoin" in plan_text(Q.join_station_readings(spark, sf001))
+    assert "BroadcastHashJoin" in plan_text(Q.route_to_devices(spark, sf001))
