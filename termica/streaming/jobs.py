@@ -43,11 +43,6 @@ class _Run:
         return RL.record_stream(self.spark, self.log, FILES_PER_BATCH)
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """State partitions for stateful streams: the cluster's default parallelism."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -135,9 +130,7 @@ def stream_hourly_record_counts(spark: SparkSession, root: str, mode: str = H.CO
     """Accepted and rejected rows per hour of arrival, updated as rows arrive."""
     run = _Run(spark, "stream_hourly_record_counts", root)
     counts = P.hourly_counts_stream(run.stream(), T.device_registry(spark, root), mode)
-    with P.state_partitions(spark, _state_partitions(spark)):
-        query = P.start_batches(counts, P.hourly_count_handler(run.path("counts")), run.path("checkpoint"), FINITE, "update")
-    _finish(query)
+    _finish(P.start_batches(counts, P.hourly_count_handler(run.path("counts")), run.path("checkpoint"), FINITE, "update"))
     out = P.read_hourly_counts(spark, run.path("counts"))
     if out is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, accepted bigint, rejected bigint")
@@ -148,9 +141,7 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each record once: copies read a second time are dropped as the stream is read."""
     run = _Run(spark, "stream_dedup", root)
     deduped = run.stream().dropDuplicates(["shard_id", "sequence_number"])
-    with P.state_partitions(spark, _state_partitions(spark)):
-        query = P.start_file_sink(deduped, run.path("sink"), run.path("checkpoint"), FINITE)
-    _finish(query)
+    _finish(P.start_file_sink(deduped, run.path("sink"), run.path("checkpoint"), FINITE))
     return spark.read.parquet(run.path("sink")).select(
         "shard_id", "sequence_number", "partition_key", "data", "published_at"
     )
@@ -184,7 +175,7 @@ def station_day_upsert(spark: SparkSession, root: str, mode: str = H.COMPAT) ->
 def stream_daily_alert_counts(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """Stations per measurement day and alert, moved between alerts as station-days are revised."""
     run = _Run(spark, "stream_daily_alert_counts", root)
-    handler = P.daily_count_handler(spark, run.path("latest"), run.path("deltas"))
+    handler = P.daily_count_handler(run.path("latest"), run.path("deltas"))
     _finish(P.start_batches(P.accepted_stream(run.stream(), mode), handler, run.path("checkpoint"), FINITE))
     out = P.read_daily_counts(spark, run.path("deltas"))
     if out is None:
@@ -196,16 +187,14 @@ def stream_state_alert_feed(spark: SparkSession, root: str, state: str = "PE", m
     """A live feed of danger-level records of one state's listed stations."""
     run = _Run(spark, "stream_state_alert_feed", root)
     feed = P.state_feed_stream(run.stream(), T.station_catalog(spark, root), state, mode)
-    with P.state_partitions(spark, _state_partitions(spark)):
-        query = P.start_file_sink(feed, run.path("feed"), run.path("checkpoint"), FINITE)
-    _finish(query)
+    _finish(P.start_file_sink(feed, run.path("feed"), run.path("checkpoint"), FINITE))
     return spark.read.parquet(run.path("feed"))
 
 
 def stream_alert_change_events(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """An event whenever a station's alert differs from its previous record's, in arrival order."""
     run = _Run(spark, "stream_alert_change_events", root)
-    handler = P.change_event_handler(spark, run.path("history"), run.path("events"))
+    handler = P.change_event_handler(run.path("history"), run.path("events"))
     accepted = P.enriched_stream(run.stream(), mode).where("error IS NULL")
     _finish(P.start_batches(accepted, handler, run.path("checkpoint"), FINITE))
     out = P.read_change_events(spark, run.path("events"))

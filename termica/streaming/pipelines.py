@@ -57,10 +57,25 @@ def state_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
+def _default_partitions(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def start_file_sink(
-    df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    df: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    partitions: int | None = 0,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder with exactly-once commits."""
+    """Append a stream to a Parquet folder with exactly-once commits.
+
+    ``partitions`` is the shuffle (and state) partition count the query keeps
+    for good: 0 means the cluster's default parallelism, None the session's
+    setting. A micro-batch is a small slice of the data, so one partition per
+    core suits it better than a batch job's setting.
+    """
     writer = (
         df.writeStream.format("parquet")
         .option("path", sink)
@@ -70,20 +85,27 @@ def start_file_sink(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with state_partitions(df.sparkSession, _default_partitions(df) if partitions == 0 else partitions):
+        return writer.start()
 
 
 def start_batches(
-    df: DataFrame, handler, checkpoint: str, trigger: dict | None = None, output_mode: str = "append"
+    df: DataFrame,
+    handler,
+    checkpoint: str,
+    trigger: dict | None = None,
+    output_mode: str = "append",
+    partitions: int | None = 0,
 ) -> StreamingQuery:
-    """Run ``handler(batch_df, batch_id)`` for every micro-batch."""
-    return (
+    """Run ``handler(batch_df, batch_id)`` for every micro-batch (``partitions`` as in :func:`start_file_sink`)."""
+    writer = (
         df.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
     )
+    with state_partitions(df.sparkSession, _default_partitions(df) if partitions == 0 else partitions):
+        return writer.start()
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
@@ -207,7 +229,7 @@ def read_upserted(spark: SparkSession, table_dir: str, keys: list[str]) -> DataF
     return resolve_latest(log, keys, record_order())
 
 
-def daily_count_handler(spark: SparkSession, latest_dir: str, deltas_dir: str):
+def daily_count_handler(latest_dir: str, deltas_dir: str):
     """``foreachBatch`` upkeep of station-day values and per (day, alert) count changes.
 
     For each station-day touched by the batch the handler compares the
@@ -218,6 +240,7 @@ def daily_count_handler(spark: SparkSession, latest_dir: str, deltas_dir: str):
     keys = ["station_code", "obs_day"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         incoming = _accepted_latest(batch, keys).persist()
         try:
             # The days a batch touches are few (recent days plus late arrivals),
@@ -267,7 +290,7 @@ def read_daily_counts(spark: SparkSession, deltas_dir: str) -> DataFrame | None:
     )
 
 
-def change_event_handler(spark: SparkSession, history_dir: str, events_dir: str, tails_dir: str | None = None):
+def change_event_handler(history_dir: str, events_dir: str, tails_dir: str | None = None):
     """``foreachBatch`` upkeep of alert-change events per station in arrival order.
 
     Runs over accepted records (no error) of the enriched stream. Each batch
@@ -299,6 +322,7 @@ def change_event_handler(spark: SparkSession, history_dir: str, events_dir: str,
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         new = batch.select(*cols).dropDuplicates(KEY).withColumn("_order", record_order()).persist()
         try:
             write_batch(new.drop("_order"), history_dir, batch_id)
