@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termica.llm import bpe, mixing, secrets, sharding
+from termica.llm import bpe, jaccard, language_model, mixing, secrets, sharding
 from termica.session import run_dir
 from termica.sources.tables import read_table
 
@@ -84,3 +84,16 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a bigram model of six sevenths of them; the others are held out."""
+    docs = _documents(spark, root, "text", language_model.in_part("doc_id", 7, 2).alias("held_out"))
+    model = language_model.train(docs.where("not held_out"), run_dir(spark, "language-model"))
+    scored = language_model.score_texts(docs, model, keep=["doc_id", "held_out"])
+    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 %, each named by its smallest document."""
+    return jaccard.jaccard_components(_documents(spark, root, "text"), words=3, percent=90)

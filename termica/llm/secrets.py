@@ -143,6 +143,7 @@ def scan_history(
                 F.collect_list(F.struct("span.start", "place", F.col("rule").alias("kind"), "span.end"))
             ).alias("findings")
         )
+        .checkpoint()  # Read from there, the join can split a blob that very many paths share.
     )
     empty = F.array().cast(findings.schema["findings"].dataType)
     return (
