@@ -18,6 +18,7 @@ link that connects two groups is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,13 +65,23 @@ class Group:
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
         self.sets = np.split(codes, np.cumsum(self.sizes)[:-1])
         self.held = np.zeros(len(distinct), bool)
+        # For each shingle, the texts that hold it.
+        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(codes, kind="stable")]
+        self.spread = np.bincount(codes, minlength=len(distinct))
+        self.first = np.cumsum(self.spread) - self.spread
         self.labels = np.arange(len(sets))
 
     def shared(self, pivot: int, others: np.ndarray) -> np.ndarray:
-        """How many shingles of ``pivot`` each of the ``others`` has."""
-        self.held[self.sets[pivot]] = True
+        """How many shingles of ``pivot`` each of the ``others`` has, from whichever side there is less to read."""
+        mine = self.sets[pivot]
+        spread = self.spread[mine]
+        if spread.sum() < self.sizes[others].sum():
+            within = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)
+            holders = self.holders[np.repeat(self.first[mine], spread) + within]
+            return np.bincount(holders, minlength=len(self.sets))[others]
+        self.held[mine] = True
         found = self.held[np.concatenate([self.sets[i] for i in others])]
-        self.held[self.sets[pivot]] = False
+        self.held[mine] = False
         return np.add.reduceat(found, np.cumsum(self.sizes[others]) - self.sizes[others], dtype=np.int64)
 
     def link(self, pivot: int, others: np.ndarray, shared: np.ndarray) -> None:
@@ -138,9 +149,13 @@ def jaccard_components(
     firsts = seen.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
     distinct = seen.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
 
-    regions = distinct.select("id", F.explode("pivots").alias("pivot"))
-    shared = regions.groupBy("pivot").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    meetings = regions.join(shared.select("pivot", "a"), "pivot").select("a", F.col("id").alias("b"))
+    regions = distinct.select("id", "n", F.explode("pivots").alias("pivot"))
+    shared = regions.groupBy("pivot").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Sizes of texts that link differ by a step of this scale at most, so both lie in a window of two steps.
+    step = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int")
+    near = regions.join(shared, "pivot").select("id", "pivot", F.explode(F.array(step, step + 1)).alias("window"))
+    least = near.groupBy("pivot", "window").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
+    meetings = near.join(least, ["pivot", "window"]).select("a", F.col("id").alias("b"))
     groups = connected_components(meetings).withColumnRenamed("node", "id")
 
     # Groups beyond the size of a block are joined as all pairs of their blocks.

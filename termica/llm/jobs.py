@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termica.llm import bpe, jaccard, language_model, mixing, secrets, sharding
+from termica.llm import bpe, cover_tree, jaccard, language_model, mixing, multi_index, secrets, sharding
 from termica.session import run_dir
 from termica.sources.tables import read_table
 
@@ -97,3 +97,13 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 %, each named by its smallest document."""
     return jaccard.jaccard_components(_documents(spark, root, "text"), words=3, percent=90)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more; the smallest of each group is kept."""
+    return cover_tree.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    return multi_index.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
