@@ -29,6 +29,7 @@ from termica.llm.vectors import matrix, unit, usable
 BLOCK_ROWS = 4096
 #: Distances computed at a time.
 PAIRS_AT_ONCE = 1 << 20
+CENTRES_AT_ONCE = 256
 #: Room for rounding; pairs this close to the limit are settled by their cosine.
 SLACK = 1e-6
 
@@ -54,15 +55,22 @@ def cover_tree(points: np.ndarray, smallest: float) -> list[Level]:
         first = np.searchsorted(owners[-1][order], np.arange(len(tops[-1]) + 1))
         for node, top in enumerate(tops[-1]):
             # The node itself stays a node; others become one where none is near enough.
-            left = order[first[node] : first[node + 1]]
-            centre = top
+            mine = order[first[node] : first[node + 1]]
+            left = np.append(top, mine[mine != top])
             while len(left):
-                near = np.einsum("ij,ij->i", points[left] - points[centre], points[left] - points[centre]) <= radius**2
-                near |= left == centre
-                owner[left[near]] = len(nodes)
-                nodes.append(centre)
-                left = left[~near]
-                centre = left[0] if len(left) else centre
+                batch = left[:CENTRES_AT_ONCE]
+                near = points[batch] @ points[left].T >= 1 - radius**2 / 2
+                near[np.arange(len(batch)), np.arange(len(batch))] = True
+                taken, centres = np.zeros(len(batch), bool), []
+                for i in range(len(batch)):
+                    if not taken[i]:
+                        centres.append(i)
+                        taken |= near[i, : len(batch)]
+                near = near[centres]
+                covered = near.any(axis=0)
+                owner[left[covered]] = len(nodes) + near.argmax(axis=0)[covered]
+                nodes.extend(batch[centres])
+                left = left[~covered]
         tops.append(np.array(nodes))
         owners.append(owner)
     tops.append(np.arange(len(points)))
@@ -86,7 +94,8 @@ def cover_tree(points: np.ndarray, smallest: float) -> list[Level]:
 def near_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a ``left`` and a ``right`` unit vector with this cosine or more."""
     limit = math.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK
-    trees = [cover_tree(points, limit) for points in (left, right)]
+    tree = cover_tree(left, limit)
+    trees = [tree, tree if right is left else cover_tree(right, limit)]
     a, b = np.zeros(1, np.int64), np.zeros(1, np.int64)
     for (up, down), (up2, down2) in zip(zip(trees[0], trees[0][1:]), zip(trees[1], trees[1][1:])):
         kept: list[tuple[np.ndarray, np.ndarray]] = []
@@ -139,7 +148,9 @@ def near_duplicate_vectors(
         points = unit(matrix(table.column("vector")))
         block, copies = table.column("block").to_numpy(), table.column("copies").to_numpy()
         x, y = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        a, b = near_pairs(points[x], points[y], cosine) if len(x) and len(y) else (x[:0], y[:0])
+        left = points[x]
+        right = left if low == high else points[y]
+        a, b = near_pairs(left, right, cosine) if len(x) and len(y) else (x[:0], y[:0])
         a, b = x[a], y[b]
         if low == high:
             a, b = a[a < b], b[a < b]

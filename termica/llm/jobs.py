@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termica.llm import bpe, cover_tree, jaccard, language_model, mixing, multi_index, secrets, sharding
+from termica.llm import (
+    bpe,
+    cover_tree,
+    jaccard,
+    language_model,
+    mixing,
+    multi_index,
+    quality,
+    secrets,
+    sharding,
+    toxicity,
+)
 from termica.session import run_dir
 from termica.sources.tables import read_table
 
@@ -107,3 +118,21 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings found for every fiftieth one."""
     return multi_index.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by a classifier that learns from four fifths of the labelled ones."""
+    held_out = language_model.in_part("doc_id", 5, 0)
+    docs = _documents(spark, root, "text", held_out.alias("held_out"))
+    network = toxicity.train(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, network, keep=["doc_id", "held_out"])
+    return scored.withColumn("predicted", toxicity.is_toxic("score").cast("int"))
+
+
+def rate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, and whether it is good enough to keep."""
+    docs = _documents(spark, root, "text", "source", "lang")
+    views = quality.train(docs, read_table(spark, root, "labels"))
+    return quality.score_quality(docs, views).select(
+        "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep")
+    )

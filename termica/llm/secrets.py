@@ -151,3 +151,17 @@ def scan_history(
         .join(findings, "blob_id", "left")
         .select("path", "blob_id", F.coalesce("findings", empty).alias("findings"))
     )
+
+
+def redact(text: str | Column, findings: str | Column, mark: str = "[secret]") -> Column:
+    """``text`` with each stretch that ``findings`` cover replaced by ``mark``; overlapping ones become one."""
+    text, findings = (F.col(c) if isinstance(c, str) else c for c in (text, findings))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+
+    def skip(state: Column, f: Column) -> Column:
+        gap = F.substring(text, (state["at"] + 1).cast("int"), (f["start"] - state["at"]).cast("int"))
+        done = F.when(f["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], gap, F.lit(mark)))
+        return F.struct(F.greatest(state["at"], f["end"]).cast("long").alias("at"), done.alias("done"))
+
+    rest = lambda state: F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
+    return F.when(F.size(findings) > 0, F.aggregate(findings, start, skip, rest)).otherwise(text)
