@@ -3,20 +3,22 @@
 Two parsers are combined because each keeps something the other loses:
 
 * ``from_json`` into ``map<string,string>`` keeps object keys in text order
-  and gives each value as text: a string's content, a number as the parser
-  writes it back (``27.0`` stays ``27.0``), ``true``/``false`` as words and
-  JSON null as SQL null.
+  and gives each value as text: a string's content, ``true``/``false`` as words
+  and JSON null as SQL null. Numbers are quoted first, which keeps them as written.
 * ``from_json`` into ``variant`` keeps each value's JSON type, which is needed
   to tell an object from a string and to write values back with their type.
 
-The text is wrapped in ``[`` and ``]`` before the typed parse, so that text
-after the first value (cut-off or glued records) makes the whole row invalid
-instead of being silently ignored.
+For the typed parse the text becomes the first element of an array whose second
+element is the text's own hash. Text after the first value (cut-off or glued
+records) either breaks the array or keeps the hash from being read in second
+place, so it makes the whole row invalid instead of being silently ignored.
+
+An object may repeat a key; its last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Parser options: plain RFC 8259 JSON, nothing lenient.
@@ -49,18 +51,35 @@ READING_KEYS = tuple(k for k, _ in READING_FIELDS)
 TEXT_COLUMNS = tuple(c for _, c in READING_FIELDS)
 
 
-def strict_wrapped(text: Column) -> Column:
-    """``array<variant>`` holding the parsed value; its size is 1 iff ``text`` is one valid JSON value."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT_JSON)
+# A number that is an object's value, and all that stands before it since the last one: whole
+# strings are stepped over, so digits inside them are left alone.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE_NUMBER = rf'\G([^":]*+(?:(?:{_STRING}|:(?!\s*+[-0-9]))[^":]*+)*+:\s*+)(-?[0-9][-+.0-9eE]*+)'
+
+
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session to read objects that repeat a key (the last value counts).
+
+    Spark offers this only as a session setting, and by default rejects such objects.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
+def wrapped_sql(text: str) -> str:
+    """SQL for the typed parse of column ``text``: ``array<variant>`` of its value and its hash."""
+    return f"from_json(concat('[', {text}, ',\"', md5({text}), '\"]'), 'array<variant>', {STRICT_JSON_SQL})"
 
 
-def is_valid_json(wrapped: Column) -> Column:
-    return F.coalesce(F.size(wrapped) == F.lit(1), F.lit(False))
+def root_value_sql(wrapped: str, text: str) -> str:
+    """SQL for the parsed value (a variant) of column ``text``; null iff it isn't one valid JSON value."""
+    seal = f"try_variant_get(get({wrapped}, 1), '$', 'string')"
+    return f"CASE WHEN size({wrapped}) = 2 AND {seal} = md5({text}) THEN get({wrapped}, 0) END"
 
 
-def root_value(wrapped: Column) -> Column:
-    """The parsed value of a wrapped text (a variant), or null."""
-    return F.when(is_valid_json(wrapped), F.get(wrapped, 0))
+def numbers_as_strings_sql(text: str) -> str:
+    """SQL that quotes the numbers among object values, so that they are read as written (``1.50``, ``1e2``)."""
+    return f"regexp_replace({text}, r'{_BARE_NUMBER}', '$1\"$2\"')"
 
 
 def as_object(v: Column) -> Column:
@@ -78,14 +97,19 @@ def object_texts(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", STRICT_JSON)
 
 
-def array_texts(text: Column) -> Column:
-    """``array<string>`` of an array's elements as text."""
-    return F.from_json(text, "array<string>", STRICT_JSON)
+def array_texts(text: str) -> Column:
+    """``array<string>`` of the elements of the array in column ``text``, numbers in objects as written."""
+    return F.from_json(F.expr(numbers_as_strings_sql(text)), "array<string>", STRICT_JSON)
+
+
+def last_value_sql(texts: str, key: str) -> str:
+    """SQL for the last value of ``key`` (an SQL expression) in a text map that may repeat it."""
+    return f"get(reverse(map_values({texts})), CAST(array_position(reverse(map_keys({texts})), {key}) AS INT) - 1)"
 
 
-def field_texts(texts: Column) -> dict[str, Column]:
-    """Column expressions for the six reading fields of a text map."""
-    return {col: F.try_element_at(texts, F.lit(key)) for key, col in READING_FIELDS}
+def field_texts(texts: str) -> dict[str, Column]:
+    """Column expressions for the six reading fields of the text map in column ``texts``."""
+    return {col: F.expr(last_value_sql(texts, f"'{key}'")) for key, col in READING_FIELDS}
 
 
 def staged(df, *steps: dict):

@@ -42,15 +42,13 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     opts = J.STRICT_JSON_SQL
     present = ", ".join(f"map_contains_key(_inner, '{k}')" for k in J.MEASURE_KEYS)
     six = ", ".join(f"'{k}'" for k in J.READING_KEYS)
-    fields = {col: F.expr(f"try_element_at(_texts, '{key}')") for key, col in J.READING_FIELDS}
+    plain = J.numbers_as_strings_sql("data")
     decoded = J.staged(
-        records,
-        {"_w": F.expr(f"from_json(concat('[', data, ']'), 'array<variant>', {opts})")},
-        {
-            "_valid": F.expr("coalesce(size(_w) = 1, false)"),
-            "_top": F.expr("try_variant_get(CASE WHEN size(_w) = 1 THEN get(_w, 0) END, '$', 'map<string,variant>')"),
-        },
-        {"_top_texts": F.expr(f"CASE WHEN _top IS NOT NULL THEN from_json(data, 'map<string,string>', {opts}) END")},
+        J.accept_repeated_keys(records),
+        {"_w": F.expr(J.wrapped_sql("data"))},
+        {"_root": F.expr(J.root_value_sql("_w", "data"))},
+        {"_valid": F.expr("_root IS NOT NULL"), "_top": F.expr("try_variant_get(_root, '$', 'map<string,variant>')")},
+        {"_top_texts": F.expr(f"CASE WHEN _top IS NOT NULL THEN from_json({plain}, 'map<string,string>', {opts}) END")},
         {"station_code": F.expr("get(map_keys(_top_texts), 0)")},
         {"_inner": F.expr("try_variant_get(try_element_at(_top, station_code), '$', 'map<string,variant>')")},
         {
@@ -62,16 +60,16 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
         },
         {
             "_texts": F.expr(
-                f"CASE WHEN error IS NULL THEN from_json(try_element_at(_top_texts, station_code), 'map<string,string>', {opts}) END"
+                f"CASE WHEN error IS NULL THEN from_json({J.last_value_sql('_top_texts', 'station_code')}, 'map<string,string>', {opts}) END"
             )
         },
         {
-            **fields,
-            "extra_keys": F.expr(f"filter(map_keys(_texts), k -> NOT k IN ({six}))"),
+            **J.field_texts("_texts"),
+            "extra_keys": F.expr(f"array_distinct(filter(map_keys(_texts), k -> NOT k IN ({six})))"),
             "station_fields": F.expr("CASE WHEN error IS NULL THEN _inner END"),
         },
     )
-    return decoded.drop("_w", "_valid", "_top", "_top_texts", "_inner", "_texts")
+    return decoded.drop("_w", "_root", "_valid", "_top", "_top_texts", "_inner", "_texts")
 
 
 def fill_missing_markers(decoded: DataFrame) -> DataFrame:

@@ -102,9 +102,9 @@ def with_fetch_outcome(
         .otherwise(F.lit(USABLE))
     )
     out = J.staged(
-        fetches,
-        {"_w": F.when(F.col(status) == F.lit(200), J.strict_wrapped(F.col(body)))},
-        {"_arr": J.as_array(J.root_value(F.col("_w")))},
+        J.accept_repeated_keys(fetches),
+        {"_w": F.when(F.col(status) == F.lit(200), F.expr(J.wrapped_sql(body)))},
+        {"_arr": J.as_array(F.expr(J.root_value_sql("_w", body)))},
         {"_e0": J.as_object(F.get(arr, 0))},
         {"outcome": outcome},
     ).drop("_w", "_arr")
@@ -125,12 +125,12 @@ def with_first_element(usable: DataFrame, body: str = "body", with_types: bool =
     key, so texts and ``quoted`` are enough to write every value back with
     its JSON type.
     """
-    first = {"_texts": J.object_texts(F.get(J.array_texts(F.col(body)), 0))}
+    first = {"_texts": J.object_texts(F.get(J.array_texts(body), 0))}
     if with_types:
         first["quoted"] = F.array(
             *[F.startswith(F.to_json(F.try_element_at(F.col("_e0"), F.lit(k))), F.lit('"')) for k in J.READING_KEYS]
         )
-    out = J.staged(usable, first, J.field_texts(F.col("_texts"))).drop("_texts")
+    out = J.staged(usable, first, J.field_texts("_texts")).drop("_texts")
     return out.drop("_e0") if "_e0" in out.columns else out
 
 
@@ -165,9 +165,11 @@ def daily_readings_scan(fetches: DataFrame) -> DataFrame:
     null fields.
     """
     parsed = J.staged(
-        fetches.where(F.col("http_status") == F.lit(200)).select("fetch_id", "station_code", "request_day", "body"),
-        {"_w": J.strict_wrapped(F.col("body"))},
-        {"_arr": J.as_array(J.root_value(F.col("_w")))},
+        J.accept_repeated_keys(fetches)
+        .where(F.col("http_status") == F.lit(200))
+        .select("fetch_id", "station_code", "request_day", "body"),
+        {"_w": F.expr(J.wrapped_sql("body"))},
+        {"_arr": J.as_array(F.expr(J.root_value_sql("_w", "body")))},
     ).where(F.col("_arr").isNotNull())
     elements = parsed.select(
         "fetch_id",
@@ -175,7 +177,7 @@ def daily_readings_scan(fetches: DataFrame) -> DataFrame:
         "request_day",
         F.arrays_zip(
             F.transform("_arr", lambda v: J.as_object(v).isNotNull()).alias("is_object"),
-            J.array_texts(F.col("body")).alias("text"),
+            J.array_texts("body").alias("text"),
         ).alias("elements"),
     )
     exploded = elements.select(
@@ -194,7 +196,7 @@ def daily_readings_scan(fetches: DataFrame) -> DataFrame:
     )
     return texts.select(
         "fetch_id", "pos", "station_code", "request_day", "is_object",
-        *[expr.alias(name) for name, expr in J.field_texts(F.col("_texts")).items()],
+        *[expr.alias(name) for name, expr in J.field_texts("_texts").items()],
     )
 
 

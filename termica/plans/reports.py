@@ -168,8 +168,8 @@ def fetch_retry_resolution(fetches: DataFrame) -> DataFrame:
     usable = F.col("outcome") == F.lit(ingest.USABLE)
     parsed = J.staged(
         outcomes,
-        {"_texts": F.when(usable, J.object_texts(F.get(J.array_texts(F.col("body")), 0)))},
-        {"fields": F.when(usable, F.struct(*[expr.alias(name) for name, expr in J.field_texts(F.col("_texts")).items()]))},
+        {"_texts": F.when(usable, J.object_texts(F.get(J.array_texts("body"), 0)))},
+        {"fields": F.when(usable, F.struct(*[expr.alias(name) for name, expr in J.field_texts("_texts").items()]))},
     )
     per_day = parsed.groupBy("station_code", "request_day").agg(
         F.count(F.lit(1)).alias("attempts"),
