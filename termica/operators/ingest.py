@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termica.functions import json as J
+from termica.operators.fence import fence
 
 SAO_PAULO = "America/Sao_Paulo"
 
@@ -142,10 +143,10 @@ def first_reading_per_station(fetches: DataFrame, with_types: bool = False) -> D
     station_name); with ``with_types`` also ``quoted``, which fields were
     JSON strings, for re-encoding.
     """
-    usable = with_fetch_outcome(
-        fetches.select("station_code", "request_day", "fetch_id", "fetched_at", "http_status", "body"),
-        keep_first=with_types,
-    ).where(F.col("outcome") == F.lit(USABLE))
+    answers = fetches.select("station_code", "request_day", "fetch_id", "fetched_at", "http_status", "body")
+    # Behind the fence, the filter can't move the parse below a join that drops answers first.
+    outcomes = fence(with_fetch_outcome(answers, keep_first=with_types), answers.columns)
+    usable = outcomes.where(F.col("outcome") == F.lit(USABLE))
     extracted = with_first_element(usable, with_types=with_types)
     payload = ["fetch_id", "fetched_at", *J.TEXT_COLUMNS] + (["quoted"] if with_types else [])
     chosen = extracted.groupBy("station_code", "request_day").agg(

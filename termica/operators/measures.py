@@ -9,6 +9,8 @@ Python evaluation.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,20 +88,24 @@ def heat_regime(df: DataFrame) -> DataFrame:
     return df.withColumn("regime", H.regime("temp_mean_c", "humidity_pct"))
 
 
-def measured(readings: DataFrame) -> DataFrame:
-    """Coerced and imputed measures behind a fence, ready for the formula."""
-    return fence(impute_mean_temperature(coerce_measures(readings)))
+def measured(readings: DataFrame, outside: Collection[str] | None = None) -> DataFrame:
+    """Coerced and imputed measures behind a fence, ready for the formula.
+
+    ``outside`` names the columns left outside the fence: by default those of ``readings``.
+    """
+    outside = readings.columns if outside is None else outside
+    return fence(impute_mean_temperature(coerce_measures(readings)), outside)
 
 
 def with_heat(readings: DataFrame, mode: str = H.COMPAT) -> DataFrame:
     """Coerce, impute, then add ``heat_index_c`` and ``alert``; junk counts as missing."""
-    df = fence(compute_heat_index(measured(readings), mode))
-    return fence(classify_heat_alerts(df, mode))
+    df = fence(compute_heat_index(measured(readings), mode), readings.columns)
+    return fence(classify_heat_alerts(df, mode), readings.columns)
 
 
 def with_both_modes(readings: DataFrame) -> DataFrame:
     """Heat index and alert in both modes: compat_c, corrected_c, compat_alert, corrected_alert."""
     df = measured(readings)
-    df = fence(H.staged_heat_index(df, "temp_mean_c", "humidity_pct", "compat_c", {"compat_c": H.COMPAT, "corrected_c": H.CORRECTED}))
+    df = fence(H.staged_heat_index(df, "temp_mean_c", "humidity_pct", "compat_c", {"compat_c": H.COMPAT, "corrected_c": H.CORRECTED}), readings.columns)
     df = classify_heat_alerts(df, H.COMPAT, "compat_c", "compat_alert")
-    return fence(classify_heat_alerts(df, H.CORRECTED, "corrected_c", "corrected_alert"))
+    return fence(classify_heat_alerts(df, H.CORRECTED, "corrected_c", "corrected_alert"), readings.columns)

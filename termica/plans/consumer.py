@@ -54,12 +54,12 @@ def enrich_records(records: DataFrame, mode: str = H.COMPAT) -> DataFrame:
     enriched ones so later steps can route, quarantine or order the rows.
     """
     decoded = E.decode_envelopes(records)
-    df = measured(decoded)
+    df = measured(decoded, records.columns)
     df = df.withColumn(
         "error", F.coalesce(F.col("error"), F.when(_bad_number(), F.lit(E.BAD_NUMBER)))
     )
-    df = fence(compute_heat_index(df, mode))
-    df = fence(classify_heat_alerts(df, mode))
+    df = fence(compute_heat_index(df, mode), records.columns)
+    df = fence(classify_heat_alerts(df, mode), records.columns)
     df = df.withColumn("_fields_out", F.expr(f"CASE WHEN error IS NULL THEN {E.enriched_fields_sql()} END"))
     return df.selectExpr(
         "* EXCEPT (temp_mean_c, humidity_pct, imputed, heat_index_c, alert, _fields_out)",

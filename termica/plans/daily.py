@@ -3,8 +3,8 @@
 The report answers the service's end-to-end question: yesterday's heat index
 and alert for each listed station of one state. The day filter is a constant
 after folding, so it reaches the Parquet scan of ``daily_fetches`` before the
-per-station choice of a reading; the state's catalog entries are a small
-broadcast side.
+per-station choice of a reading. Answers of other states' stations are dropped
+before any is parsed; the state's catalog entries are a small broadcast side.
 """
 
 from __future__ import annotations
@@ -41,10 +41,10 @@ def daily_heat_alerts(
     An entry listed in both lists gives two rows; a station without a
     reading gives none. ``station_name`` is the reading's own name field.
     """
-    entries = ingest.filter_stations_by_state(catalog, state).select("station_code", "station_type")
-    day_fetches = ingest.select_previous_day(fetches, as_of, tz)
+    entries = broadcast_if_small(ingest.filter_stations_by_state(catalog, state).select("station_code", "station_type"))
+    day_fetches = ingest.select_previous_day(fetches, as_of, tz).join(entries, "station_code", "left_semi")
     readings = with_heat(ingest.first_reading_per_station(day_fetches), mode)
-    joined = readings.join(broadcast_if_small(entries), "station_code", "inner")
+    joined = readings.join(entries, "station_code", "inner")
     return joined.select(*REPORT_COLUMNS)
 
 
@@ -55,10 +55,9 @@ def heat_alert_backfill(
 
     A station listed twice still gives one row per day (a semi join).
     """
-    entries = ingest.filter_stations_by_state(catalog, state).select("station_code")
-    readings = with_heat(ingest.first_reading_per_station(fetches), mode)
-    kept = readings.join(broadcast_if_small(entries), "station_code", "left_semi")
-    return kept.select(
+    entries = broadcast_if_small(ingest.filter_stations_by_state(catalog, state).select("station_code"))
+    listed = fetches.join(entries, "station_code", "left_semi")
+    return with_heat(ingest.first_reading_per_station(listed), mode).select(
         "station_code",
         "obs_day",
         "station_name",

@@ -58,12 +58,14 @@ def envelope_records(readings: DataFrame, key_by_station: bool = False, shards:
     """Station-keyed records for readings, with partition key, shard and sequence number.
 
     The shard follows from the partition key, as a stream does; the sequence
-    number is a stable decimal derived from station and day, so a re-run of
-    the same readings writes the same records.
+    number is a stable decimal derived from the station's list entry, the day and
+    the record's text: a re-run of the same readings writes the same records, while
+    a station in both lists and a revised reading get positions of their own.
     """
     records = E.encode_envelopes(readings).withColumn("partition_key", partition_key(key_by_station))
     shard = F.pmod(F.xxhash64("partition_key"), F.lit(shards))
-    seq = F.abs(F.xxhash64("station_code", F.col("obs_day").cast("string"))).cast("decimal(20,0)").cast("string")
+    entry = [c for c in ("station_code", "station_type") if c in records.columns]
+    seq = F.abs(F.xxhash64(*entry, F.col("obs_day").cast("string"), "data")).cast("decimal(20,0)").cast("string")
     return records.withColumns(
         {"shard_id": F.format_string("shardId-%012d", shard), "sequence_number": seq}
     )
@@ -96,9 +98,9 @@ def daily_ingest(
     """
     entries = ingest.filter_stations_by_state(catalog, state).select("station_code", "station_type")
     day = ingest.previous_day(as_of, tz)
-    day_fetches = ingest.select_previous_day(fetches, as_of, tz)
-    readings = ingest.first_reading_per_station(day_fetches, with_types=True)
     small_entries = broadcast_if_small(entries)
+    day_fetches = ingest.select_previous_day(fetches, as_of, tz).join(small_entries, "station_code", "left_semi")
+    readings = ingest.first_reading_per_station(day_fetches, with_types=True)
     matched = readings.join(small_entries, "station_code", "inner")
     records = envelope_records(matched, key_by_station).withColumn("published_at", F.current_timestamp())
     RL.publish_records(records.select(*RL.RECORD_COLUMNS, "station_code", "obs_day"), log_dir)

@@ -48,7 +48,7 @@ def _daily_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def next_day_alert_forecast(fetches: DataFrame, holdout_fraction: float = 0.2, mode: str = H.COMPAT) -> DataFrame:
+def next_day_alert_forecast(fetches: DataFrame, holdout_fraction: float = 0.2, mode: str = H.CORRECTED) -> DataFrame:
     """Forecast of each station's next-day index and alert from every reading with an index.
 
     The model is fitted on the earlier days and scored on the last

@@ -8,7 +8,9 @@ nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,9 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/termica/{job}/{uuid.uuid4().hex}"
+
+
+def app_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder that ``job`` keeps for this application's name and ``inputs`` from run to run."""
+    of = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/termica/{job}/{quote(spark.sparkContext.appName, safe='')}/{of}"

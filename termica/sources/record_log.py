@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termica.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
+from termica.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, STREAM_RECORDS, table_path
 
 START_FILE = "_start_at"
 
@@ -64,15 +64,14 @@ def publish_records(records: DataFrame, log_dir: str, check_ready: bool = True)
     records.select(*RECORD_COLUMNS, *extra).write.mode("append").parquet(log_dir)
 
 
-def replay_dump(records: DataFrame, log_dir: str, files: int = 8) -> None:
-    """Write a landed dump of the stream into a log as ``files`` files in arrival order.
+def landed_log(root: str) -> str:
+    """The landed stream table as a path that a stream can read.
 
-    Range partitioning on arrival time keeps each file a contiguous stretch
-    of the stream, so a stream reading one file per batch sees the records
-    roughly as they arrived.
+    A file stream takes a folder or a pattern, but no plain file; this pattern
+    matches the table alone, whether it is one file or a folder of them.
     """
-    ordered = records.select(*RECORD_COLUMNS).repartitionByRange(files, "published_at", "shard_id", "sequence_number")
-    ordered.write.mode("append").parquet(log_dir)
+    path = table_path(root, STREAM_RECORDS)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def record_stream(

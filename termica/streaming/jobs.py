@@ -1,10 +1,10 @@
 """Named streaming jobs over a folder of landed tables.
 
-Each job replays the landed stream dump into a fresh record log (one file
-per stretch of arrival time), runs its Structured Streaming query over the
-log until every file is processed, and returns what its sink holds. Runs
-live under the session's ``spark.checkpoint.dir``; each run takes a new
-folder, and the checkpoint of a run lets it be stopped and resumed.
+Each job streams the landed record table as it lies, a bounded number of files
+to a micro-batch, until every file is processed, and returns what its sink
+holds. Runs live under the session's ``spark.checkpoint.dir``. Each run takes a
+new folder, apart from ``stream_resume``, which goes on where the application
+stopped.
 """
 
 from __future__ import annotations
@@ -15,26 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termica.functions import heat as H
 from termica.plans import consumer
-from termica.session import run_dir
+from termica.session import app_dir, run_dir
 from termica.sources import record_log as RL
 from termica.sources import tables as T
 from termica.sources import telemetry
 from termica.streaming import pipelines as P
 
-LOG_FILES = 6
-FILES_PER_BATCH = 2
+#: Files of the record table in one micro-batch.
+FILES_PER_BATCH = 1000
 FINITE = {"availableNow": True}
 DEFAULT_START_AT = "2024-02-15 00:00:00"
 
 
 class _Run:
-    """Folders of one run: the replayed log, checkpoints and sinks."""
+    """The record table as a stream, and the folders of one run: checkpoints and sinks."""
 
-    def __init__(self, spark: SparkSession, job: str, root: str):
+    def __init__(self, spark: SparkSession, job: str, root: str, base: str | None = None):
         self.spark = spark
-        self.base = run_dir(spark, job)
-        self.log = f"{self.base}/log"
-        RL.replay_dump(T.stream_records(spark, root), self.log, LOG_FILES)
+        self.base = base or run_dir(spark, job)
+        self.log = RL.landed_log(root)
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -65,18 +64,21 @@ def stream_enrich(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataF
 
 
 def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
-    """Stop the enrichment stream after a few batches, restart it from its checkpoint, finish."""
-    run = _Run(spark, "stream_resume", root)
+    """Stop the enrichment stream once a batch is done, restart it from its checkpoint, finish.
+
+    The position is kept under the application's name, so an application that is
+    started again on the same table reads only what has arrived since.
+    """
+    run = _Run(spark, "stream_resume", root, app_dir(spark, "stream_resume", root, mode))
     cols = ["shard_id", "sequence_number", "station_code", "error", "heat_index_c", "alert"]
     sink, ck = run.path("sink"), run.path("checkpoint")
 
     def query(trigger):
-        src = RL.record_stream(spark, run.log, 1)
-        return P.start_file_sink(P.enriched_stream(src, mode).select(*cols), sink, ck, trigger)
+        return P.start_file_sink(P.enriched_stream(run.stream(), mode).select(*cols), sink, ck, trigger)
 
     first = query({"processingTime": "0 seconds"})
     deadline = time.time() + 120
-    while time.time() < deadline and (first.lastProgress is None or first.lastProgress["batchId"] < 2):
+    while time.time() < deadline and first.lastProgress is None:
         if first.exception() is not None:
             raise first.exception()
         time.sleep(0.2)

@@ -30,6 +30,8 @@ from termica.plans import consumer
 from termica.plans import stream_reports as SR
 from termica.sources import telemetry
 
+#: What Spark reports for a folder that doesn't exist, or holds no file yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 KEY = list(E.RECORD_KEY)
 
@@ -123,7 +125,9 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
     """All rows of a change log with their ``batch_id``, or None before the first batch."""
     try:
         return spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 
@@ -159,7 +163,7 @@ def fanout_handler(preview_dir: str, telemetry_dir: str, quarantine_dir: str, ro
         try:
             raw = routed.orderBy(*KEY).limit(rows).select(F.lit("raw").alias("kind"), *KEY, F.col("data").alias("text"))
             good = routed.where(F.col("error").isNull())
-            enriched = good.orderBy(*KEY).limit(rows).select(
+            enriched = routed.where("enriched IS NOT NULL").orderBy(*KEY).limit(rows).select(
                 F.lit("enriched").alias("kind"), *KEY, F.col("enriched").alias("text")
             )
             write_batch(raw.unionByName(enriched), preview_dir, batch_id)

@@ -2,77 +2,95 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from termica import queries as Q
 from termica.plans import stream_reports as SR
 from termica.sources import tables as T
 from termica.streaming import jobs as SJ
+from termica.streaming import pipelines as P
+
+
+@pytest.fixture(scope="module")
+def landed(spark, sf0001, tmp_path_factory):
+    """The small tables, with the records in six files by arrival time."""
+    root = str(tmp_path_factory.mktemp("landed"))
+    for name in (T.STATION_CATALOG, T.DEVICE_REGISTRY, T.DAILY_FETCHES):
+        T.read_table(spark, sf0001, name).write.parquet(T.table_path(root, name))
+    records = T.read_table(spark, sf0001, T.STREAM_RECORDS).repartitionByRange(6, "published_at")
+    records.write.parquet(T.table_path(root, T.STREAM_RECORDS))
+    return root
+
+
+@pytest.fixture(autouse=True)
+def two_files_per_batch(monkeypatch):
+    monkeypatch.setattr(SJ, "FILES_PER_BATCH", 2)
 
 
 def bag(df, cols):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_stream_enrich_equals_batch(spark, sf0001):
+def test_stream_enrich_equals_batch(spark, landed):
     cols = ["shard_id", "sequence_number", "station_code", "error", "heat_index_c", "alert", "enriched"]
-    assert bag(SJ.stream_enrich(spark, sf0001), cols) == bag(Q.enrich_records(spark, sf0001), cols)
+    assert bag(SJ.stream_enrich(spark, landed), cols) == bag(Q.enrich_records(spark, landed), cols)
 
 
-def test_stream_resume_loses_and_repeats_nothing(spark, sf0001):
+def test_stream_resume_loses_and_repeats_nothing(spark, landed):
     cols = ["shard_id", "sequence_number", "station_code", "error", "heat_index_c", "alert"]
-    assert bag(SJ.stream_resume(spark, sf0001), cols) == bag(Q.enrich_records(spark, sf0001), cols)
+    assert bag(SJ.stream_resume(spark, landed), cols) == bag(Q.enrich_records(spark, landed), cols)
 
 
-def test_stream_dedup_equals_batch(spark, sf0001):
+def test_stream_dedup_equals_batch(spark, landed):
     cols = ["shard_id", "sequence_number", "partition_key", "data", "published_at"]
-    got = bag(SJ.stream_dedup(spark, sf0001), cols)
-    assert got == bag(Q.stream_dedup_records(spark, sf0001), cols)
+    got = bag(SJ.stream_dedup(spark, landed), cols)
+    assert got == bag(Q.stream_dedup_records(spark, landed), cols)
     assert all(n == 1 for n in got.values())
 
 
-def test_upsert_and_latest_tables_equal_batch(spark, sf0001):
+def test_upsert_and_latest_tables_equal_batch(spark, landed):
     cols = ["station_code", "obs_day", "shard_id", "sequence_number", "published_at", "heat_index_c", "alert"]
-    assert bag(SJ.station_day_upsert(spark, sf0001), cols) == bag(Q.latest_station_day(spark, sf0001), cols)
-    latest = SR.latest_alert_per_station(Q._enriched(spark, sf0001))
+    assert bag(SJ.station_day_upsert(spark, landed), cols) == bag(Q.latest_station_day(spark, landed), cols)
+    latest = SR.latest_alert_per_station(Q._enriched(spark, landed))
     cols = ["station_code", "obs_day", "heat_index_c", "alert", "published_at"]
-    assert bag(SJ.stream_latest_alert_per_station(spark, sf0001), cols) == bag(latest, cols)
+    assert bag(SJ.stream_latest_alert_per_station(spark, landed), cols) == bag(latest, cols)
 
 
-def test_stream_counts_equal_batch(spark, sf0001):
-    daily = SR.daily_alert_counts(Q.latest_station_day(spark, sf0001))
-    assert bag(SJ.stream_daily_alert_counts(spark, sf0001), ["obs_day", "alert", "stations"]) == bag(
+def test_stream_counts_equal_batch(spark, landed):
+    daily = SR.daily_alert_counts(Q.latest_station_day(spark, landed))
+    assert bag(SJ.stream_daily_alert_counts(spark, landed), ["obs_day", "alert", "stations"]) == bag(
         daily, ["obs_day", "alert", "stations"]
     )
-    hourly = SR.hourly_record_counts(Q._telemetry(spark, sf0001))
+    hourly = SR.hourly_record_counts(Q._telemetry(spark, landed))
     cols = ["window_start", "window_end", "accepted", "rejected"]
-    assert bag(SJ.stream_hourly_record_counts(spark, sf0001), cols) == bag(hourly, cols)
+    assert bag(SJ.stream_hourly_record_counts(spark, landed), cols) == bag(hourly, cols)
 
 
-def test_stream_telemetry_quarantine_and_feed_equal_batch(spark, sf0001):
+def test_stream_telemetry_quarantine_and_feed_equal_batch(spark, landed):
     cols = ["shard_id", "sequence_number", "station_code", "error", "device_ref", "body"]
-    batch = Q._telemetry(spark, sf0001)
-    assert bag(SJ.stream_to_telemetry(spark, sf0001), cols) == bag(batch, cols)
+    batch = Q._telemetry(spark, landed)
+    assert bag(SJ.stream_to_telemetry(spark, landed), cols) == bag(batch, cols)
     qcols = ["shard_id", "sequence_number", "published_at", "data", "error"]
-    assert bag(SJ.stream_quarantine(spark, sf0001), qcols) == bag(Q.reject_quarantine(spark, sf0001), qcols)
-    fanout = SJ.stream_fanout(spark, sf0001)
-    requests = Q.build_telemetry_requests(spark, sf0001)
+    assert bag(SJ.stream_quarantine(spark, landed), qcols) == bag(Q.reject_quarantine(spark, landed), qcols)
+    fanout = SJ.stream_fanout(spark, landed)
+    requests = Q.build_telemetry_requests(spark, landed)
     fcols = ["shard_id", "sequence_number", "station_code", "device_ref", "body"]
     assert bag(fanout, fcols) == bag(requests, fcols)
-    feed = SR.state_alert_feed(Q._enriched(spark, sf0001), T.station_catalog(spark, sf0001))
+    feed = SR.state_alert_feed(Q._enriched(spark, landed), T.station_catalog(spark, landed))
     fcols = ["shard_id", "sequence_number", "station_code", "heat_index_c", "alert"]
-    assert bag(SJ.stream_state_alert_feed(spark, sf0001), fcols) == bag(feed, fcols)
+    assert bag(SJ.stream_state_alert_feed(spark, landed), fcols) == bag(feed, fcols)
 
 
-def test_stream_change_events_equal_batch(spark, sf0001):
+def test_stream_change_events_equal_batch(spark, landed):
     cols = ["station_code", "shard_id", "sequence_number", "prev_alert", "alert"]
-    batch = SR.alert_change_events(Q._enriched(spark, sf0001))
-    assert bag(SJ.stream_alert_change_events(spark, sf0001), cols) == bag(batch, cols)
+    batch = SR.alert_change_events(Q._enriched(spark, landed))
+    assert bag(SJ.stream_alert_change_events(spark, landed), cols) == bag(batch, cols)
 
 
-def test_change_events_against_plain_ordering(spark, sf0001):
+def test_change_events_against_plain_ordering(spark, landed):
     accepted = (
-        Q._enriched(spark, sf0001)
+        Q._enriched(spark, landed)
         .where(F.col("error").isNull())
         .select("station_code", "shard_id", "sequence_number", "published_at", "alert")
         .dropDuplicates(["shard_id", "sequence_number"])
@@ -87,12 +105,35 @@ def test_change_events_against_plain_ordering(spark, sf0001):
         for prev, cur in zip(recs, recs[1:]):
             if prev.alert != cur.alert:
                 expected[(cur.station_code, cur.shard_id, cur.sequence_number, prev.alert, cur.alert)] += 1
-    got = bag(SR.alert_change_events(Q._enriched(spark, sf0001)), ["station_code", "shard_id", "sequence_number", "prev_alert", "alert"])
+    got = bag(SR.alert_change_events(Q._enriched(spark, landed)), ["station_code", "shard_id", "sequence_number", "prev_alert", "alert"])
     assert got == expected
 
 
-def test_record_stream_source_keeps_its_start(spark, sf0001):
-    got = SJ.record_stream_source(spark, sf0001, start_at="2024-02-15 00:00:00")
-    recs = T.stream_records(spark, sf0001)
+def test_record_stream_source_keeps_its_start(spark, landed):
+    got = SJ.record_stream_source(spark, landed, start_at="2024-02-15 00:00:00")
+    recs = T.stream_records(spark, landed)
     expected = recs.where(F.col("published_at") >= F.lit("2024-02-15 00:00:00Z").cast("timestamp"))
     assert bag(got, T.RECORD_COLUMNS) == bag(expected, T.RECORD_COLUMNS)
+
+
+def test_streams_read_a_table_of_one_file(spark, sf0001):
+    assert SJ.stream_quarantine(spark, sf0001).count() == Q.reject_quarantine(spark, sf0001).count()
+
+
+def test_a_resumed_application_reads_nothing_twice(spark, landed):
+    assert SJ.stream_resume(spark, landed).count() == SJ.stream_resume(spark, landed).count()
+
+
+def test_preview_shows_enriched_records_without_a_device(spark, landed, tmp_path):
+    unrouted = Q._telemetry(spark, landed).where("error = 'unknown_station'")
+    P.fanout_handler(*[str(tmp_path / d) for d in ("preview", "telemetry", "quarantine")])(unrouted, 0)
+    shown = P.read_log(spark, str(tmp_path / "preview")).where("kind = 'enriched' AND text IS NOT NULL")
+    assert shown.count() == 10
+
+
+def test_only_a_log_without_files_counts_as_empty(spark, tmp_path):
+    assert P.read_log(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table: made up for this test")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        P.read_log(spark, str(tmp_path / "broken"))
