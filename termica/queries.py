@@ -23,11 +23,11 @@ from termica.operators import envelopes as E
 from termica.operators import ingest
 from termica.operators import measures as M
 from termica.operators import stations as ST
-from termica.plans import clusters, consumer, daily, landing, learned, reports, sequences
+from termica.plans import clusters, consumer, daily, exposure, heat_map, landing, learned, redelivery, reports, sequences
 from termica.plans import stream_reports as SR
 from termica.session import run_dir
 from termica.sources import tables as T
-from termica.sources import telemetry
+from termica.sources import telemetry, weather_service
 
 DEFAULT_AS_OF = "2024-01-16 12:00:00"
 DEFAULT_STATE = "PE"
@@ -447,3 +447,50 @@ def forecast_accuracy_by_state(spark: SparkSession, root: str) -> DataFrame:
     catalog = T.station_catalog(spark, root)
     home = broadcast_if_small(ST.home_states(catalog), bound_by=catalog)
     return learned.forecast_accuracy_by_state(forecast, home)
+
+
+def station_heat_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Degree-hours of heat index above each alert threshold, per station and month."""
+    return exposure.station_heat_exposure(T.hourly_observations(spark, root))
+
+
+def gap_filled_heat_alerts(spark: SparkSession, root: str, min_hours: int = 18) -> DataFrame:
+    """Index and alert of every station-day, from hourly means where the daily summary gives none."""
+    return exposure.gap_filled_heat_alerts(T.daily_fetches(spark, root), T.hourly_observations(spark, root), min_hours)
+
+
+def state_alert_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and heat wave, how many days ahead forecasts raised danger."""
+    return exposure.state_alert_lead_time(
+        T.station_catalog(spark, root), T.daily_fetches(spark, root), T.daily_forecasts(spark, root)
+    )
+
+
+def forecast_danger_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Hits, misses and false alarms of danger forecasts, by days ahead."""
+    return exposure.forecast_danger_skill(T.daily_fetches(spark, root), T.daily_forecasts(spark, root))
+
+
+def daily_heat_map(spark: SparkSession, root: str, cell_deg: float = 0.5, radius_km: float = 100.0) -> DataFrame:
+    """The heat index of every day on a regular grid."""
+    return heat_map.daily_heat_map(T.station_catalog(spark, root), T.daily_fetches(spark, root), cell_deg, radius_km)
+
+
+def live_daily_fetch(
+    spark: SparkSession, root: str, state: str = DEFAULT_STATE, first_day=None, last_day=None
+) -> DataFrame:
+    """Station lists and daily summaries of one state, asked of the service as its landed answers show it.
+
+    Without ``first_day`` or ``last_day``, the span of the landed requests is asked for.
+    """
+    fetches = T.daily_fetches(spark, root)
+    span = fetches.agg(F.min("request_day").alias("first"), F.max("request_day").alias("last")).first()
+    service = weather_service.RecordedService(T.station_catalog(spark, root), fetches)
+    return weather_service.fetch_daily_summaries(service, state, first_day or span["first"], last_day or span["last"])
+
+
+def telemetry_delivery_retries(spark: SparkSession, root: str, max_sends: int = 3) -> DataFrame:
+    """Deliver all telemetry requests, sending again where that can help, to an endpoint replayed from its record."""
+    send = redelivery.recorded_answers(T.telemetry_outcomes(spark, root))
+    folder = run_dir(spark, "telemetry_delivery_retries")
+    return redelivery.deliver_with_retries(build_telemetry_requests(spark, root), send, folder, max_sends)

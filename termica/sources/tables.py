@@ -13,6 +13,9 @@ STATION_CATALOG = "station_catalog"
 DEVICE_REGISTRY = "device_registry"
 DAILY_FETCHES = "daily_fetches"
 STREAM_RECORDS = "stream_records"
+HOURLY_OBSERVATIONS = "hourly_observations"
+DAILY_FORECASTS = "daily_forecasts"
+TELEMETRY_OUTCOMES = "telemetry_outcomes"
 
 CATALOG_COLUMNS = (
     "station_code",
@@ -76,3 +79,15 @@ def daily_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, STREAM_RECORDS).select(*RECORD_COLUMNS))
+
+
+def hourly_observations(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, HOURLY_OBSERVATIONS)
+
+
+def daily_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, DAILY_FORECASTS)
+
+
+def telemetry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, TELEMETRY_OUTCOMES)
