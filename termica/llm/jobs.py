@@ -81,15 +81,18 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard and slot of every document after a full shuffle; shards differ by one row at most."""
+    """The shard and slot of every document, read back from the shards that all documents were shuffled and written to.
+
+    Shards differ by one row at most.
+    """
+    docs, folder = read_table(spark, root, "documents"), run_dir(spark, "shards")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
-    crc = F.crc32(F.coalesce("text", F.lit("")))
-    records = _documents(spark, root, size.alias("size"), crc.alias("text_crc32"))
-    sharded = sharding.shuffle_to_shards(records, SHARDS, size=F.col("size"))
-    return sharded.select(
+    sharded = sharding.shuffle_to_shards(docs, SHARDS, size=size)
+    sharding.write_shards(sharded, folder)
+    return spark.read.schema(sharded.schema).parquet(folder).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

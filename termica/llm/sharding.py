@@ -66,6 +66,6 @@ def shuffle_to_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard to its own ``shard=N`` folder, in slot order within each file."""
-    shards = F.col("shard")
-    sharded.repartition(shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write each shard to its own ``shard=N`` folder, in slot order within each file, compressed with Zstandard."""
+    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
