@@ -38,10 +38,21 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]+", least=16, hint="[0-9a-f]{16}"),
 )
 
+KEY_BEGIN = "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+#: What stands between the lines of a key, also of one that is quoted, escaped or in a comment.
+_BREAK = r"""(?:\\++[rn]|[\s"',+>#*|])++"""
+_BASE64 = "[A-Za-z0-9+/=]"
+#: A private key up to its END line or, without one, to the end of its base64 lines, the last of which may be short.
+#: Possessive quantifiers keep Java from recursing over long keys.
+PRIVATE_KEY = (
+    rf"{KEY_BEGIN}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Z][A-Za-z-]*+: [^\r\n\\]*+)*+(?:{_BREAK}{_BASE64}{{16,}}+)++(?:{_BREAK}{_BASE64}++(?![^\r\n\\\"',]))?+)?+"
+)
+
 #: Kinds whose fixed beginnings mark them as credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2, hint=KEY_BEGIN),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
