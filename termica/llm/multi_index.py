@@ -7,7 +7,8 @@ without sorting all cells. Visiting stops once the cells hold the wanted share o
 all vectors, and the vectors in them are ranked by their exact cosine.
 
 Codebooks are fitted on a bounded sample; every vector is indexed. Cells with many
-vectors are split into chunks, each of which is searched by a task of its own.
+vectors are split into chunks and the queries are dealt into blocks; each chunk is
+searched for one block at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from termica.llm.vectors import matrix, unit, usable
 
 #: The codebooks are fitted on about this many vectors, chosen by a hash of their key.
 SAMPLE_ROWS = 20_000
-#: Vectors searched at a time.
+#: Vectors searched at a time, and queries that they are searched for.
 CHUNK_ROWS = 8192
 
 
@@ -105,7 +106,9 @@ def nearest_vectors(
 
     fields = f"id {vectors.schema[key].dataType.simpleString()}, vector {vectors.schema[vector].dataType.simpleString()}"
     indexed = rows.mapInArrow(to_cells, f"{fields}, is_query boolean, cell int").checkpoint()
-    filled = {r["cell"]: r["count"] for r in indexed.groupBy("cell").count().collect()}
+    counts = indexed.groupBy("cell").agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).collect()
+    filled = {r["cell"]: r["rows"] for r in counts}
+    blocks = max(1, -(-sum(r["queries"] for r in counts) // CHUNK_ROWS))
     sizes = spark.sparkContext.broadcast(filled)
     wanted = max(k + 1, share * total)
 
@@ -131,14 +134,16 @@ def nearest_vectors(
     # Chunks of a cell: as many as keep each within CHUNK_ROWS.
     chunks = spark.createDataFrame([(c, -(-n // CHUNK_ROWS)) for c, n in filled.items()], "cell int, chunks int")
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk")
-    stored = indexed.join(F.broadcast(chunks), "cell").select("cell", chunk, "id", "vector")
+    block = F.pmod(F.xxhash64(F.lit(7), "id"), F.lit(blocks)).cast("int").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    stored = indexed.join(F.broadcast(chunks), "cell").select("cell", chunk, every_block, "id", "vector")
     queries = (
         indexed.where("is_query")
         .select("id", "vector")
         .mapInArrow(to_visit, f"{fields}, cells array<int>")
         .select("id", "vector", F.explode("cells").alias("cell"))
         .join(F.broadcast(chunks), "cell")
-        .select("cell", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "id", "vector")
+        .select("cell", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), block, "id", "vector")
     )
 
     def search(wanted: pa.Table, held: pa.Table) -> pa.Table:
@@ -163,8 +168,8 @@ def nearest_vectors(
 
     id_type = vectors.schema[key].dataType.simpleString()
     found = (
-        queries.groupBy("cell", "chunk")
-        .cogroup(stored.groupBy("cell", "chunk"))
+        queries.groupBy("cell", "chunk", "block")
+        .cogroup(stored.groupBy("cell", "chunk", "block"))
         .applyInArrow(search, f"query_id {id_type}, id {id_type}, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
