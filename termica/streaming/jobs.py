@@ -38,8 +38,8 @@ class _Run:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def stream(self) -> DataFrame:
-        return RL.record_stream(self.spark, self.log, FILES_PER_BATCH)
+    def stream(self, files: int | None = None) -> DataFrame:
+        return RL.record_stream(self.spark, self.log, files or FILES_PER_BATCH)
 
 
 def _finish(query) -> None:
@@ -66,6 +66,7 @@ def stream_enrich(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataF
 def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
     """Stop the enrichment stream once a batch is done, restart it from its checkpoint, finish.
 
+    Until it is stopped, a batch is one file, so a table of several files leaves work for the restart.
     The position is kept under the application's name, so an application that is
     started again on the same table reads only what has arrived since.
     """
@@ -73,10 +74,10 @@ def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataF
     cols = ["shard_id", "sequence_number", "station_code", "error", "heat_index_c", "alert"]
     sink, ck = run.path("sink"), run.path("checkpoint")
 
-    def query(trigger):
-        return P.start_file_sink(P.enriched_stream(run.stream(), mode).select(*cols), sink, ck, trigger)
+    def query(trigger, files=None):
+        return P.start_file_sink(P.enriched_stream(run.stream(files), mode).select(*cols), sink, ck, trigger)
 
-    first = query({"processingTime": "0 seconds"})
+    first = query({"processingTime": "0 seconds"}, files=1)
     deadline = time.time() + 120
     while time.time() < deadline and first.lastProgress is None:
         if first.exception() is not None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termica import queries as Q
+from termica.functions import heat as H
 from termica.plans import stream_reports as SR
 from termica.sources import tables as T
 from termica.streaming import jobs as SJ
@@ -124,6 +125,16 @@ def test_a_resumed_application_reads_nothing_twice(spark, landed):
     assert SJ.stream_resume(spark, landed).count() == SJ.stream_resume(spark, landed).count()
 
 
+def test_a_restart_has_files_left_to_read(spark, landed, monkeypatch):
+    monkeypatch.setattr(SJ, "FILES_PER_BATCH", 1000)
+    start, runs = P.start_file_sink, []
+    monkeypatch.setattr(P, "start_file_sink", lambda *args: runs.append(start(*args)) or runs[-1])
+    # No other test resumes in this mode, so the stream starts at the table's beginning.
+    rows = SJ.stream_resume(spark, landed, H.CORRECTED)
+    assert rows.count() == Q.enrich_records(spark, landed).count()
+    assert len(runs) == 2 and sum(p.numInputRows for p in runs[1].recentProgress) > 0
+
+
 def test_preview_shows_enriched_records_without_a_device(spark, landed, tmp_path):
     unrouted = Q._telemetry(spark, landed).where("error = 'unknown_station'")
     P.fanout_handler(*[str(tmp_path / d) for d in ("preview", "telemetry", "quarantine")])(unrouted, 0)
