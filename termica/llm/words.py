@@ -115,7 +115,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in hasher(batch.column(0)):
             np.add.at(counts, words.hashes >> U64(64 - COUNT_BITS), 1)
-    slices = np.minimum(counts, 0xFFFF).astype(np.uint16).reshape(-1, 1 << SLICE_BITS)
+    slices = counts.reshape(-1, 1 << SLICE_BITS)
     for i in np.flatnonzero(slices.any(axis=1)):
         yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([slices[i].tobytes()])], ["slice", "counts"])
 
@@ -124,7 +124,7 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            sums.setdefault(i, np.zeros(1 << SLICE_BITS))[:] += np.frombuffer(counts.as_buffer(), np.uint16)
+            sums.setdefault(i, np.zeros(1 << SLICE_BITS))[:] += np.frombuffer(counts.as_buffer(), np.uint32)
     for i, total in sums.items():
         common = np.minimum(np.rint(8 * np.log2(total + 1)), 255).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([common.tobytes()])], ["slice", "counts"])
