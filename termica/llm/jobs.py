@@ -7,7 +7,11 @@ embedding, label``; ``labels`` has ``doc_id, quality, toxic`` for some documents
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from termica.llm import (
     language_model,
     mixing,
     multi_index,
+    packing,
     quality,
     secrets,
     sharding,
@@ -139,3 +144,22 @@ def rate_documents(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_quality(docs, views).select(
         "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep")
     )
+
+
+def _id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The CRC-32 of each piece's ids, as little-endian 32-bit numbers, in their place."""
+    for batch in batches:
+        tokens = batch.column("token_ids")
+        ids = tokens.flatten().to_numpy().astype("<u4").view(np.uint8).data
+        ends = np.append(0, np.cumsum(tokens.value_lengths().to_numpy())) * 4
+        sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.int64())
+        names = ["ids_crc32" if c == "token_ids" else c for c in batch.schema.names]
+        yield pa.RecordBatch.from_arrays([sums if c == "ids_crc32" else batch.column(c) for c in names], names)
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    packed = packing.pack_documents(_documents(spark, root, "text"), tokenizer or tokenizer_file())
+    order = ["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"]
+    schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+    return packed.select(*order).mapInArrow(_id_checksums, schema)
