@@ -30,8 +30,9 @@ from termica.llm.components import connected_components
 from termica.llm.words import U64, WordHasher, commonness_of, shingles, word_commonness
 from termica.operators.sizing import broadcast_if_small
 
-#: Shingles that one task joins at a time (8 bytes each); larger groups are joined in pairs of blocks.
-BLOCK_SHINGLES = 4_000_000
+#: A group with more shingles or texts than this is joined in pairs of blocks, each about half as large.
+GROUP_SHINGLES = 4_000_000
+GROUP_TEXTS = 16_000
 #: Cells of up to this many texts are compared directly.
 SMALL_CELL = 64
 PIVOTS = 8
@@ -62,27 +63,44 @@ class Group:
     def __init__(self, sets: list[np.ndarray], percent: int) -> None:
         self.percent, self.reach = percent, 1 - percent / 100
         self.sizes = np.array([len(s) for s in sets])
-        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        self.sets = np.split(codes, np.cumsum(self.sizes)[:-1])
-        self.held = np.zeros(len(distinct), bool)
-        # For each shingle, the texts that hold it.
-        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(codes, kind="stable")]
-        self.spread = np.bincount(codes, minlength=len(distinct))
+        shingle = np.concatenate(sets)
+        order = np.argsort(shingle).astype(np.int32)
+        shingle = shingle[order]
+        code = np.zeros(len(shingle), np.int32)
+        np.cumsum(shingle[1:] != shingle[:-1], out=code[1:])
+        del shingle
+        spread = np.bincount(code)
+        # Shingles of a single text count for its size only.
+        held = spread[code] > 1
+        order, code = order[held], code[held]
+        self.spread = spread[spread > 1]
+        code = (np.cumsum(spread > 1, dtype=np.int32) - 1)[code]
+        self.held = np.zeros(len(self.spread), bool)
+        # For each shingle, the texts that hold it; for each text, its shingles.
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
         self.first = np.cumsum(self.spread) - self.spread
+        by_text = np.argsort(self.holders, kind="stable")
+        self.common = np.bincount(self.holders, minlength=len(sets))
+        self.sets = np.split(code[by_text], np.cumsum(self.common)[:-1])
         self.labels = np.arange(len(sets))
 
+    def holding(self, pivot: int) -> np.ndarray:
+        """The texts that hold shingles of ``pivot``, once for each of them."""
+        mine = self.sets[pivot]
+        spread = self.spread[mine]
+        within = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)
+        return self.holders[np.repeat(self.first[mine], spread) + within]
+
     def shared(self, pivot: int, others: np.ndarray) -> np.ndarray:
         """How many shingles of ``pivot`` each of the ``others`` has, from whichever side there is less to read."""
         mine = self.sets[pivot]
-        spread = self.spread[mine]
-        if spread.sum() < self.sizes[others].sum():
-            within = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)
-            holders = self.holders[np.repeat(self.first[mine], spread) + within]
-            return np.bincount(holders, minlength=len(self.sets))[others]
+        if self.spread[mine].sum() < self.common[others].sum():
+            return np.bincount(self.holding(pivot), minlength=len(self.sets))[others]
         self.held[mine] = True
         found = self.held[np.concatenate([self.sets[i] for i in others])]
         self.held[mine] = False
-        return np.add.reduceat(found, np.cumsum(self.sizes[others]) - self.sizes[others], dtype=np.int64)
+        ends = np.cumsum(np.append(False, found), dtype=np.int64)[np.append(0, np.cumsum(self.common[others]))]
+        return ends[1:] - ends[:-1]
 
     def link(self, pivot: int, others: np.ndarray, shared: np.ndarray) -> None:
         union = self.sizes[pivot] + self.sizes[others] - shared
@@ -102,12 +120,20 @@ class Group:
                 for cell in cells:
                     self.join(members[cell])
                 return
+        place = np.full(len(self.sets), -1)
+        place[members] = np.arange(len(members))
         for at, pivot in enumerate(members):
-            rest = members[at + 1 :]
+            rest, shared = members[at + 1 :], None
+            if self.spread[self.sets[pivot]].sum() < len(rest):
+                # Few texts have anything in common with this one, so only those are looked at.
+                rest, shared = np.unique(self.holding(pivot), return_counts=True)
+                later = place[rest] > at
+                rest, shared = rest[later], shared[later]
             small, large = np.minimum(self.sizes[rest], self.sizes[pivot]), np.maximum(self.sizes[rest], self.sizes[pivot])
-            rest = rest[(self.labels[rest] != self.labels[pivot]) & (100 * small >= self.percent * large)]
+            able = (self.labels[rest] != self.labels[pivot]) & (100 * small >= self.percent * large)
+            rest = rest[able]
             if len(rest):
-                self.link(pivot, rest, self.shared(pivot, rest))
+                self.link(pivot, rest, self.shared(pivot, rest) if shared is None else shared[able])
 
 
 def jaccard_components(
@@ -158,9 +184,10 @@ def jaccard_components(
     meetings = near.join(least, ["pivot", "window"]).select("a", F.col("id").alias("b"))
     groups = connected_components(meetings).withColumnRenamed("node", "id")
 
-    # Groups beyond the size of a block are joined as all pairs of their blocks.
+    # Groups too large for one task are joined as all pairs of their blocks.
     sized = groups.join(seen.select("id", "n"), "id")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    share = F.greatest(F.sum("n") / GROUP_SHINGLES, F.count("*") / GROUP_TEXTS)
+    blocks = sized.groupBy("component").agg(F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("long").alias("blocks"))
     members = groups.join(blocks, "component").select(
         "id", "component", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
     )
