@@ -181,22 +181,24 @@ def jaccard_components(
     step = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int")
     near = regions.join(shared, "pivot").select("id", "pivot", F.explode(F.array(step, step + 1)).alias("window"))
     least = near.groupBy("pivot", "window").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    meetings = near.join(least, ["pivot", "window"]).select("a", F.col("id").alias("b"))
-    groups = connected_components(meetings).withColumnRenamed("node", "id")
+    # Texts that link meet in a window, so groups are formed for each window; texts of unlike sizes don't chain them.
+    place = lambda id_: F.struct("window", F.col(id_).alias("id"))
+    meetings = near.join(least, ["pivot", "window"]).select(place("a").alias("a"), place("id").alias("b"))
+    groups = connected_components(meetings).select("node.*", F.col("component.id").alias("component"))
 
     # Groups too large for one task are joined as all pairs of their blocks.
-    sized = groups.join(seen.select("id", "n"), "id")
     share = F.greatest(F.sum("n") / GROUP_SHINGLES, F.count("*") / GROUP_TEXTS)
-    blocks = sized.groupBy("component").agg(F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("long").alias("blocks"))
-    members = groups.join(blocks, "component").select(
-        "id", "component", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+    blocks = F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("long").alias("blocks")
+    blocks = groups.join(seen.select("id", "n"), "id").groupBy("component", "window").agg(blocks)
+    members = groups.join(blocks, ["component", "window"]).select(
+        "id", "component", "window", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
     )
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             sets = list(_shingle_sets(batch.column("text"), hasher, common.value, words))
-            rest = ["id", "component", "blocks", "block"]
+            rest = ["id", "component", "window", "blocks", "block"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, rest), _lists(sets)], [*rest, "shingles"])
 
     def join_group(table: pa.Table) -> pa.Table:
@@ -207,12 +209,12 @@ def jaccard_components(
         return pa.table({"a": ids, "b": ids.take(pa.array(group.labels))})
 
     sets = docs.join(broadcast_if_small(members), "id").mapInArrow(
-        as_sets, f"id {id_type}, component {id_type}, blocks bigint, block bigint, shingles array<bigint>"
+        as_sets, f"id {id_type}, component {id_type}, window int, blocks bigint, block bigint, shingles array<bigint>"
     )
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
     links = (
         sets.select("*", other)
-        .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .groupBy("component", "window", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .applyInArrow(join_group, f"a {id_type}, b {id_type}")
     )
     linked = connected_components(links).withColumnRenamed("node", "first")
