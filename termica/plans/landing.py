@@ -47,7 +47,7 @@ def land_daily_readings(fetches: DataFrame, target: str, mode: str = H.COMPAT) -
         .partitionBy("obs_day")
         .parquet(target)
     )
-    return readings.sparkSession.read.parquet(target).select(*LANDED_COLUMNS)
+    return readings.sparkSession.read.schema(readings.schema).parquet(target).select(*LANDED_COLUMNS)
 
 
 def partition_key(key_by_station: bool):

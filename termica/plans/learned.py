@@ -53,7 +53,8 @@ def next_day_alert_forecast(fetches: DataFrame, holdout_fraction: float = 0.2, m
 
     The model is fitted on the earlier days and scored on the last
     ``holdout_fraction`` of days; rows carry the actual next-day values where
-    they are known and ``holdout`` marks the days the model never saw.
+    they are known and ``holdout`` marks the days the model never saw. Where no two
+    days follow each other nothing can be learned, and the predictions are null.
     """
     readings = with_heat(ingest.first_reading_per_station(fetches), mode).where(F.col("heat_index_c").isNotNull())
     feats = _daily_features(readings)
@@ -62,8 +63,11 @@ def next_day_alert_forecast(fetches: DataFrame, holdout_fraction: float = 0.2, m
     holdout = F.col("obs_day") >= F.lit(cut_day) if cut_day is not None else F.lit(False)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     train = assembler.transform(feats.where(~holdout & F.col("label").isNotNull()))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(train)
-    scored = model.transform(assembler.transform(feats)).withColumn("_p", round2(F.col("prediction")))
+    if train.isEmpty():
+        scored = feats.withColumn("_p", F.lit(None).cast("double"))
+    else:
+        model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(train)
+        scored = model.transform(assembler.transform(feats)).withColumn("_p", round2(F.col("prediction")))
     scored = fence(scored.select("station_code", "obs_day", "_p", "label", holdout.alias("holdout")))
     return scored.select(
         "station_code",

@@ -349,8 +349,10 @@ def approx_heavy_hitter_stations(spark: SparkSession, root: str, phi: float = 0.
 
 
 def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every record that cannot be delivered, with its original text and the reason."""
-    return consumer.reject_quarantine(_telemetry(spark, root))
+    """Write every record that cannot be delivered to a quarantine table, with its text and the reason; read it back."""
+    rejected, table = consumer.reject_quarantine(_telemetry(spark, root)), f"{run_dir(spark, 'reject_quarantine')}/rows"
+    rejected.write.parquet(table)
+    return spark.read.schema(rejected.schema).parquet(table)
 
 
 def approx_heat_index_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:

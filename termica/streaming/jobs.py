@@ -20,6 +20,7 @@ from termica.sources import record_log as RL
 from termica.sources import tables as T
 from termica.sources import telemetry
 from termica.streaming import pipelines as P
+from termica.streaming import silence
 
 #: Files of the record table in one micro-batch.
 FILES_PER_BATCH = 1000
@@ -214,3 +215,10 @@ def record_stream_source(spark: SparkSession, root: str, start_at: str = DEFAULT
     _finish(P.start_file_sink(stream, run.path("sink"), ck, FINITE))
     return spark.read.parquet(run.path("sink")).select(*T.RECORD_COLUMNS)
 
+
+def stream_silent_stations(spark: SparkSession, root: str, max_hours: float = 60) -> DataFrame:
+    """Stations that sent nothing for more than ``max_hours``: from when until when, open silences included."""
+    run = _Run(spark, "stream_silent_stations", root)
+    handler = silence.span_handler(run.path("spans"), max_hours)
+    _finish(P.start_batches(P.enriched_stream(run.stream()), handler, run.path("checkpoint"), FINITE))
+    return silence.silences(_read(spark, run.path("spans"), silence.SPAN_SCHEMA), max_hours)
