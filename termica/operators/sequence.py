@@ -52,3 +52,29 @@ def previous_in_order(
     return joined.withColumns({f"{prefix}{v}": prev.getField(v) for v in values}).drop(
         "_payload", "_prev", "_carry"
     )
+
+
+def join_latest(left: DataFrame, right: DataFrame, key: str, at: str, right_at: str, values: list[str]) -> DataFrame:
+    """``left`` with ``right_at`` and ``values`` of the latest row of ``right`` with its ``key`` that isn't later than ``at``.
+
+    They are null where there is none, and for null keys. Both sides are cut into
+    days: a row looks back within its day, and beyond that to a summary with one row
+    for each key and day. So a busy key is spread over as many groups as it has days.
+    """
+    micros = F.unix_micros("_at")
+    day = (micros - F.pmod(micros, F.lit(86_400_000_000))).alias("_day")
+    found = F.struct(right_at, *values)
+    events = right.where(F.col(key).isNotNull() & F.col(right_at).isNotNull()).select(
+        key, F.col(right_at).alias("_at"), found.alias("_found")
+    )
+    rows = left.select(key, F.col(at).alias("_at"), F.struct(*left.columns).alias("_row"))
+    both = rows.unionByName(events, allowMissingColumns=True).select("*", day)
+    # What happened at the same instant counts, so it comes first.
+    within = Window.partitionBy(key, "_day").orderBy("_at", F.col("_row").isNotNull())
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    # Structs are compared by their first field, the time.
+    days = both.groupBy(key, "_day").agg(F.max("_found").alias("_last"))
+    days = days.select(key, "_day", F.max("_last").over(earlier).alias("_before"))
+    near = both.withColumn("_near", F.last("_found", ignorenulls=True).over(within)).where("_row is not null")
+    latest = F.coalesce("_near", "_before")
+    return near.join(days, [key, "_day"], "left").select("_row.*", *[latest.getField(c).alias(c) for c in (right_at, *values)])

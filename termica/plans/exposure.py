@@ -15,6 +15,7 @@ from termica.functions import heat as H
 from termica.operators.fence import fence
 from termica.operators.ingest import local_date
 from termica.operators.measures import classify_heat_alerts, compute_heat_index
+from termica.operators.sequence import join_latest
 from termica.operators.sizing import broadcast_if_small
 from termica.operators.stations import home_states
 from termica.plans.reports import heat_readings
@@ -44,6 +45,7 @@ def current_hours(hourly: DataFrame) -> DataFrame:
     latest = hourly.groupBy("station_code", "observed_at").agg(F.max_by(values, "revision").alias("v"))
     return latest.select(
         "station_code",
+        "observed_at",
         local_date(F.col("observed_at")).alias("obs_day"),
         F.col("v.t").alias("temp_mean_c"),
         F.col("v.r").alias("humidity_pct"),
@@ -60,6 +62,27 @@ def station_heat_exposure(hourly: DataFrame) -> DataFrame:
     )
 
 
+def alert_current_conditions(enriched: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Each accepted record's alert, beside how hot its station was when the record arrived.
+
+    A record describes the day before, so the latest hour observed until its arrival
+    tells whether the alert still holds. Hours without an index are passed over.
+    Records read twice count once; where a station has no hour yet, its columns are null.
+    """
+    records = enriched.where("error IS NULL").dropDuplicates(["shard_id", "sequence_number"])
+    records = records.select("shard_id", "sequence_number", "station_code", "published_at", "temp_mean_c", "humidity_pct")
+    columns = ["shard_id", "sequence_number", "station_code", "published_at", "alert"]
+    hours = _with_corrected_heat(current_hours(hourly)).where("heat_index_c IS NOT NULL").select(
+        "station_code",
+        "observed_at",
+        F.col("heat_index_c").alias("current_index_c"),
+        F.col("alert").alias("current_alert"),
+    )
+    alerts = _with_corrected_heat(records).select(*columns)
+    current = ["current_index_c", "current_alert"]
+    return join_latest(alerts, hours, "station_code", "published_at", "observed_at", current)
+
+
 def gap_filled_heat_alerts(fetches: DataFrame, hourly: DataFrame, min_hours: int = 18) -> DataFrame:
     """Index and alert per station-day, from hourly means where the daily summary gives no index.
 

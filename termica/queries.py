@@ -456,6 +456,12 @@ def station_heat_exposure(spark: SparkSession, root: str) -> DataFrame:
     return exposure.station_heat_exposure(T.hourly_observations(spark, root))
 
 
+def alert_current_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """How hot each record's station was when its alert arrived, from the latest hourly observation."""
+    enriched = consumer.enrich_records(T.stream_records(spark, root))
+    return exposure.alert_current_conditions(enriched, T.hourly_observations(spark, root))
+
+
 def gap_filled_heat_alerts(spark: SparkSession, root: str, min_hours: int = 18) -> DataFrame:
     """Index and alert of every station-day, from hourly means where the daily summary gives none."""
     return exposure.gap_filled_heat_alerts(T.daily_fetches(spark, root), T.hourly_observations(spark, root), min_hours)
