@@ -93,28 +93,6 @@ def _humid_sql(t: str, r: str) -> str:
     return f"({t} >= 80.0D AND {t} <= 87.0D AND {r} > 85.0D)"
 
 
-def heat_index_f_sql(t: str, r: str, mode: str = COMPAT) -> str:
-    """Heat index in degrees F from T (degrees F) and R (percent); null if either is null."""
-    _check_mode(mode)
-    p = rothfusz_sql(t, r)
-    dry = f"({p} - (3.25D - 0.25D * {r}) * sqrt((17.0D - abs({t} - 95.0D)) / 17.0D))"
-    humid_factor = f"(87.0D * {t})" if mode == COMPAT else f"(87.0D - {t})"
-    humid = f"({p} + 0.02D * ({r} - 85.0D) * {humid_factor})"
-    return (
-        f"(CASE WHEN {t} IS NULL OR {r} IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {simple_index_sql(t, r)} < 80.0D THEN {simple_index_sql(t, r)} "
-        f"WHEN {_dry_sql(t, r)} THEN {dry} "
-        f"WHEN {_humid_sql(t, r)} THEN {humid} "
-        f"ELSE {p} END)"
-    )
-
-
-def heat_index_c_sql(mean_c: str, humidity: str, mode: str = COMPAT) -> str:
-    """Rounded heat index in degrees C from the mean in degrees C and humidity in percent."""
-    t = to_fahrenheit_sql(_q(mean_c))
-    return round2_sql(to_celsius_sql(heat_index_f_sql(t, _q(humidity), mode)))
-
-
 def regime_sql(mean_c: str, humidity: str) -> str:
     """Name of the case that decides the heat index of a reading."""
     t = to_fahrenheit_sql(_q(mean_c))
@@ -155,18 +133,13 @@ def alert_level_sql(h: str, mode: str = COMPAT) -> str:
     return "(" + head + body + ")"
 
 
-def heat_index_c(mean_c: str, humidity: str, mode: str = COMPAT) -> Column:
-    return F.expr(heat_index_c_sql(mean_c, humidity, mode))
-
-
 def staged_heat_index(df, mean_c: str, humidity: str, out: str, modes: dict[str, str] | None = None):
     """Add the rounded heat index in stages: T and R, then S and P, then each mode's value.
 
     The formula uses T about twenty times and P in three branches. Computing
     them as their own columns keeps the generated code small, which matters
-    for compile time, while the arithmetic and its order stay those of
-    :func:`heat_index_f_sql`. ``modes`` maps output column to mode; by
-    default ``{out: "compat"}``.
+    for compile time. ``modes`` maps output column to mode; by default
+    ``{out: "compat"}``.
     """
     modes = modes or {out: COMPAT}
     for mode in modes.values():

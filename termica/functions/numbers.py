@@ -69,20 +69,6 @@ def to_fahrenheit(c: Column) -> Column:
     return c * F.lit(9.0) / F.lit(5.0) + F.lit(32.0)
 
 
-def to_celsius(f: Column) -> Column:
-    return (f - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
-
-
-def numeric_value(text: str) -> Column:
-    """Null for null text; null for text that is not a plain finite number."""
-    return F.expr(numeric_value_sql(f"`{text}`"))
-
-
 def numeric_text_value(text: str) -> Column:
     """The double of a numeric text, before the finiteness check (``1e999`` gives infinity)."""
     return F.expr(f"try_cast(nullif(regexp_extract(`{text}`, {_sql_string(NUMBER_PATTERN)}, 1), '') AS DOUBLE)")
-
-
-def is_junk(text: str) -> Column:
-    return F.expr(is_junk_sql(f"`{text}`"))
-
