@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from termica.functions import heat as H
 from termica.plans import consumer
 from termica.session import app_dir, run_dir
+from termica.sources import positions
 from termica.sources import record_log as RL
 from termica.sources import tables as T
 from termica.sources import telemetry
+from termica.streaming import history, silence
 from termica.streaming import pipelines as P
-from termica.streaming import silence
+from termica.streaming.change_log import ChangeLog
 
 #: Files of the record table in one micro-batch.
 FILES_PER_BATCH = 1000
+ENRICHED_SCHEMA = (
+    "shard_id string, sequence_number string, station_code string, error string, heat_index_c double, alert string"
+)
 FINITE = {"availableNow": True}
 DEFAULT_START_AT = "2024-02-15 00:00:00"
 
@@ -64,21 +69,24 @@ def stream_enrich(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataF
     return spark.read.parquet(run.path("sink"))
 
 
-def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
+def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT, first_records: int = 50) -> DataFrame:
     """Stop the enrichment stream once a batch is done, restart it from its checkpoint, finish.
 
-    Until it is stopped, a batch is one file, so a table of several files leaves work for the restart.
-    The position is kept under the application's name, so an application that is
-    started again on the same table reads only what has arrived since.
+    The stream's position counts the records read of each file. Until it is stopped, a batch takes
+    ``first_records`` of each, so the restart has work left. The position is kept under the
+    application's name: an application that is started again on the same table reads only what has
+    arrived since. The sink is kept as well, so a table that is rewritten needs another path or name.
     """
-    run = _Run(spark, "stream_resume", root, app_dir(spark, "stream_resume", root, mode))
+    run = _Run(spark, "stream_resume", root, app_dir(spark, "stream_resume_by_record", root, mode))
     cols = ["shard_id", "sequence_number", "station_code", "error", "heat_index_c", "alert"]
     sink, ck = run.path("sink"), run.path("checkpoint")
+    shards = positions.ParquetShards(T.table_path(root, T.STREAM_RECORDS))
 
-    def query(trigger, files=None):
-        return P.start_file_sink(P.enriched_stream(run.stream(files), mode).select(*cols), sink, ck, trigger)
+    def query(trigger, most=None):
+        stream = positions.record_stream(spark, shards, run.path("position"), most)
+        return P.start_file_sink(P.enriched_stream(stream, mode).select(*cols), sink, ck, trigger)
 
-    first = query({"processingTime": "0 seconds"}, files=1)
+    first = query({"processingTime": "0 seconds"}, first_records)
     deadline = time.time() + 120
     while time.time() < deadline and first.lastProgress is None:
         if first.exception() is not None:
@@ -86,7 +94,7 @@ def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataF
         time.sleep(0.2)
     first.stop()
     _finish(query(FINITE))
-    return spark.read.parquet(sink)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(sink)
 
 
 def stream_fanout(spark: SparkSession, root: str, mode: str = H.COMPAT) -> DataFrame:
@@ -222,3 +230,13 @@ def stream_silent_stations(spark: SparkSession, root: str, max_hours: float = 60
     handler = silence.span_handler(run.path("spans"), max_hours)
     _finish(P.start_batches(P.enriched_stream(run.stream()), handler, run.path("checkpoint"), FINITE))
     return silence.silences(_read(spark, run.path("spans"), silence.SPAN_SCHEMA), max_hours)
+
+
+def station_day_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that a station-day has had on the stream, and from when until when it was the latest."""
+    run = _Run(spark, "station_day_history", root)
+    log = ChangeLog(run.path("records"), history.distinct_records)
+    handler = lambda batch, batch_id: log.write(batch.select(*history.RECORD_COLUMNS), batch_id)
+    _finish(P.start_batches(P.accepted_stream(run.stream()), handler, run.path("checkpoint"), FINITE))
+    records = log.read(spark)
+    return spark.createDataFrame([], history.SCHEMA) if records is None else history.versions(records)
