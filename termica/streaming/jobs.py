@@ -14,12 +14,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from termica.functions import heat as H
+from termica.operators.sequence import record_order
 from termica.plans import consumer
 from termica.session import app_dir, run_dir
 from termica.sources import positions
 from termica.sources import record_log as RL
 from termica.sources import tables as T
-from termica.sources import telemetry
+from termica.sources import telemetry_sink
 from termica.streaming import history, silence
 from termica.streaming import pipelines as P
 from termica.streaming.change_log import ChangeLog
@@ -123,10 +124,9 @@ def stream_to_telemetry(spark: SparkSession, root: str, mode: str = H.COMPAT) ->
     """The whole consumer as a stream: enrich, route, deliver, and keep each row's fate."""
     run = _Run(spark, "stream_to_telemetry", root)
     rows = P.telemetry_stream(run.stream(), T.device_registry(spark, root), mode)
-    transport = telemetry.FileOutbox(run.path("outbox"))
-    handler = P.delivery_handler(run.path("rows"), run.path("outcomes"), run.path("failed_deliveries"), transport)
-    _finish(P.start_batches(rows, handler, run.path("checkpoint"), FINITE))
-    out = _read(spark, run.path("rows"), "shard_id string, sequence_number string, station_code string, error string, device_ref string, body string, published_at timestamp")
+    sink = run.path("telemetry")
+    _finish(telemetry_sink.start_telemetry(rows, telemetry_sink.KeepOnly(), sink, run.path("checkpoint"), FINITE))
+    out = telemetry_sink.outcomes(spark, sink)
     return out.select("shard_id", "sequence_number", "station_code", "error", "device_ref", "body")
 
 
@@ -163,9 +163,10 @@ def stream_latest_alert_per_station(spark: SparkSession, root: str, mode: str =
     """A table of each station's most recently published index and alert."""
     run = _Run(spark, "stream_latest_alert_per_station", root)
     keys = ["station_code"]
-    handler = P.upsert_handler(run.path("table"), keys)
+    table = ChangeLog(run.path("table"), lambda rows: P.resolve_latest(rows, keys, record_order()))
+    handler = lambda batch, batch_id: table.write(P.accepted_latest(batch, keys), batch_id)
     _finish(P.start_batches(P.accepted_stream(run.stream(), mode), handler, run.path("checkpoint"), FINITE))
-    out = P.read_upserted(spark, run.path("table"), keys)
+    out = table.read(spark)
     if out is None:
         return spark.createDataFrame([], "station_code string, obs_day date, heat_index_c double, alert string, published_at timestamp")
     return out.select("station_code", "obs_day", "heat_index_c", "alert", "published_at")
@@ -175,9 +176,10 @@ def station_day_upsert(spark: SparkSession, root: str, mode: str = H.COMPAT) ->
     """A table of one current enriched row per station-day, merged batch by batch."""
     run = _Run(spark, "station_day_upsert", root)
     keys = ["station_code", "obs_day"]
-    handler = P.upsert_handler(run.path("table"), keys)
+    table = ChangeLog(run.path("table"), lambda rows: P.resolve_latest(rows, keys, record_order()))
+    handler = lambda batch, batch_id: table.write(P.accepted_latest(batch, keys), batch_id)
     _finish(P.start_batches(P.accepted_stream(run.stream(), mode), handler, run.path("checkpoint"), FINITE))
-    out = P.read_upserted(spark, run.path("table"), keys)
+    out = table.read(spark)
     cols = ["station_code", "obs_day", "shard_id", "sequence_number", "published_at", "temp_mean_c", "humidity_pct", "heat_index_c", "alert"]
     if out is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in cols))

@@ -28,7 +28,6 @@ from termica.operators.sequence import previous_in_order, record_order
 from termica.operators.sizing import broadcast_if_small
 from termica.plans import consumer
 from termica.plans import stream_reports as SR
-from termica.sources import telemetry
 
 #: What Spark reports for a folder that doesn't exist, or holds no file yet.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -179,25 +178,6 @@ def fanout_handler(preview_dir: str, telemetry_dir: str, quarantine_dir: str, ro
     return handle
 
 
-def delivery_handler(rows_dir: str, outcomes_dir: str, failures_dir: str, transport: telemetry.Transport):
-    """``foreachBatch`` handler over enriched, routed rows: keep each row's fate, deliver, record failures."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            write_batch(
-                rows.select(*KEY, "station_code", "error", "device_ref", "body", "published_at"), rows_dir, batch_id
-            )
-            outcomes = telemetry.deliver(consumer.build_telemetry_requests(rows), transport).persist()
-            write_batch(outcomes, outcomes_dir, batch_id)
-            write_batch(telemetry.failed_deliveries(outcomes), failures_dir, batch_id)
-            outcomes.unpersist()
-        finally:
-            rows.unpersist()
-
-    return handle
-
-
 # ---------------------------------------------------------------- tables of current values
 
 
@@ -206,33 +186,14 @@ def accepted_stream(stream: DataFrame, mode: str = H.COMPAT) -> DataFrame:
     return SR.accepted_with_day(consumer.enrich_records(stream, mode))
 
 
-def _accepted_latest(accepted: DataFrame, keys: list[str]) -> DataFrame:
+def accepted_latest(accepted: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest of the accepted records (:func:`accepted_stream`) for each key."""
     cols = ["obs_day", "shard_id", "sequence_number", "published_at", "temp_mean_c", "humidity_pct", "heat_index_c", "alert"]
     cols = [c for c in cols if c not in keys]
     winners = accepted.groupBy(*keys).agg(F.max_by(F.struct(*cols), record_order()).alias("r"))
     return winners.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def upsert_handler(table_dir: str, keys: list[str]):
-    """``foreachBatch`` merge of each batch's latest accepted record per key into a change-log table.
-
-    Runs over :func:`accepted_stream` rows.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_accepted_latest(batch, keys), table_dir, batch_id)
-
-    return handle
-
-
-def read_upserted(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame | None:
-    """The merged table: for each key, the record with the largest arrival order."""
-    log = read_log(spark, table_dir)
-    if log is None:
-        return None
-    return resolve_latest(log, keys, record_order())
-
-
 def daily_count_handler(latest_dir: str, deltas_dir: str):
     """``foreachBatch`` upkeep of station-day values and per (day, alert) count changes.
 
@@ -245,7 +206,7 @@ def daily_count_handler(latest_dir: str, deltas_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = _accepted_latest(batch, keys).persist()
+        incoming = accepted_latest(batch, keys).persist()
         try:
             # The days a batch touches are few (recent days plus late arrivals),
             # and the merged values are partitioned by day, so only those
