@@ -23,7 +23,7 @@ from termica.operators import envelopes as E
 from termica.operators import ingest
 from termica.operators import measures as M
 from termica.operators import stations as ST
-from termica.plans import clusters, consumer, daily, exposure, heat_map, landing, learned, redelivery, reports, sequences
+from termica.plans import clusters, consumer, daily, delivery, exposure, heat_map, landing, learned, redelivery, reports, sequences
 from termica.plans import stream_reports as SR
 from termica.session import run_dir
 from termica.sources import tables as T
@@ -502,3 +502,10 @@ def telemetry_delivery_retries(spark: SparkSession, root: str, max_sends: int =
     send = redelivery.recorded_answers(T.telemetry_outcomes(spark, root))
     folder = run_dir(spark, "telemetry_delivery_retries")
     return redelivery.deliver_with_retries(build_telemetry_requests(spark, root), send, folder, max_sends)
+
+
+def alert_delivery_trace(spark: SparkSession, root: str) -> DataFrame:
+    """How far each station-day's alert got on its way to the device, and whether the device shows the latest one."""
+    return delivery.alert_delivery_trace(
+        T.daily_fetches(spark, root), _enriched(spark, root), T.device_registry(spark, root), T.telemetry_outcomes(spark, root)
+    )
