@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -17,6 +18,15 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def can_open(uri: str) -> bool:
+    """Whether tasks can open files there themselves."""
+    try:
+        open_store(uri)
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
 def replace_file(store: fs.FileSystem, path: str, content: bytes) -> None:
     """Write a small file whole or not at all, in place of an earlier one of that name."""
     store.create_dir(path.rpartition("/")[0], recursive=True)

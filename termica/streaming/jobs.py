@@ -17,7 +17,7 @@ from termica.functions import heat as H
 from termica.operators.sequence import record_order
 from termica.plans import consumer
 from termica.session import app_dir, run_dir
-from termica.sources import positions
+from termica.sources import files, positions
 from termica.sources import record_log as RL
 from termica.sources import tables as T
 from termica.sources import telemetry_sink
@@ -45,8 +45,8 @@ class _Run:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def stream(self, files: int | None = None) -> DataFrame:
-        return RL.record_stream(self.spark, self.log, files or FILES_PER_BATCH)
+    def stream(self, most_files: int | None = None) -> DataFrame:
+        return RL.record_stream(self.spark, self.log, most_files or FILES_PER_BATCH)
 
 
 def _finish(query) -> None:
@@ -74,7 +74,8 @@ def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT, first_re
     """Stop the enrichment stream once a batch is done, restart it from its checkpoint, finish.
 
     The stream's position counts the records read of each file. Until it is stopped, a batch takes
-    ``first_records`` of each, so the restart has work left. The position is kept under the
+    ``first_records`` of each, so the restart has work left. (A table on a file system that only Spark
+    can open is streamed by whole files, one a batch until the stop.) The position is kept under the
     application's name: an application that is started again on the same table reads only what has
     arrived since. The sink is kept as well, so a table that is rewritten needs another path or name.
     """
@@ -84,7 +85,10 @@ def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT, first_re
     shards = positions.ParquetShards(T.table_path(root, T.STREAM_RECORDS))
 
     def query(trigger, most=None):
-        stream = positions.record_stream(spark, shards, run.path("position"), most)
+        if files.can_open(shards.path):
+            stream = positions.record_stream(spark, shards, run.path("position"), most)
+        else:
+            stream = run.stream(1 if most else None)
         return P.start_file_sink(P.enriched_stream(stream, mode).select(*cols), sink, ck, trigger)
 
     first = query({"processingTime": "0 seconds"}, first_records)

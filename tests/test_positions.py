@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from termica import queries as Q
 from termica.functions import heat as H
-from termica.sources import positions
+from termica.sources import files, positions
 from termica.sources import tables as T
 from termica.streaming import jobs as SJ
 from termica.streaming import pipelines as P
@@ -82,3 +82,8 @@ def test_resuming_a_table_of_one_file_has_work_left(spark, sf0001, monkeypatch):
     # No other test resumes this table in this mode, so the stream starts at its beginning.
     assert bag(SJ.stream_resume(spark, sf0001, H.CORRECTED)) == bag(Q.enrich_records(spark, sf0001, H.CORRECTED))
     assert len(runs) == 2 and all(sum(p.numInputRows for p in r.recentProgress) > 0 for r in runs)
+
+
+def test_a_file_system_that_only_spark_can_open_is_told_apart(tmp_path):
+    assert files.can_open(str(tmp_path)) and files.can_open(f"file://{tmp_path}")
+    assert not files.can_open("onlyspark://records/table")
