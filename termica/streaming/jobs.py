@@ -98,7 +98,9 @@ def stream_resume(spark: SparkSession, root: str, mode: str = H.COMPAT, first_re
             raise first.exception()
         time.sleep(0.2)
     first.stop()
-    _finish(query(FINITE))
+    # A run of this source takes one batch. The first finishes what the stop interrupted, if anything; the second takes the rest.
+    for _ in range(2):
+        _finish(query(FINITE))
     return spark.read.schema(ENRICHED_SCHEMA).parquet(sink)
 
 

@@ -1,6 +1,7 @@
 """Streams that keep a position for each shard."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -75,13 +76,23 @@ def test_ranges_cross_row_groups(spark, tmp_path):
 
 
 def test_resuming_a_table_of_one_file_has_work_left(spark, sf0001, monkeypatch):
-    start, runs = P.start_file_sink, []
-    monkeypatch.setattr(P, "start_file_sink", lambda *args: runs.append(start(*args)) or runs[-1])
+    begin, runs = P.start_file_sink, []
+
+    def start(rows, sink, checkpoint, trigger):
+        if len(runs) == 1:
+            # As if the stop had come in the middle of the last batch.
+            for last in sorted(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda f: int(f.name))[-1:]:
+                last.with_name(f".{last.name}.crc").unlink()
+                last.unlink()
+        runs.append(begin(rows, sink, checkpoint, trigger))
+        return runs[-1]
+
+    monkeypatch.setattr(P, "start_file_sink", start)
     cols = ["shard_id", "sequence_number", "station_code", "error", "heat_index_c", "alert"]
     bag = lambda df: Counter(tuple(r) for r in df.select(*cols).collect())
     # No other test resumes this table in this mode, so the stream starts at its beginning.
     assert bag(SJ.stream_resume(spark, sf0001, H.CORRECTED)) == bag(Q.enrich_records(spark, sf0001, H.CORRECTED))
-    assert len(runs) == 2 and all(sum(p.numInputRows for p in r.recentProgress) > 0 for r in runs)
+    assert len(runs) == 3 and all(sum(p.numInputRows for p in r.recentProgress) > 0 for r in runs)
 
 
 def test_a_file_system_that_only_spark_can_open_is_told_apart(tmp_path):
