@@ -3,12 +3,15 @@
 One minus the Jaccard similarity is a distance. Texts that aren't near each
 other are at a distance of almost 1 from one another, and so from any text taken
 as a pivot; cells around such pivots would share all their members. The first
-pivots are therefore single shingles: the pivots nearest to a text are the
-shingles it holds, those with the rarest words first. Two texts within the
-wanted distance differ in few shingles, so they share one of their nearest ones:
-a text is copied into the regions of just so many pivots.
-
-Texts that meet in a region form groups, and within a group texts are pivots:
+pivots are therefore small sets of shingles. A text's shingles are dealt by hash
+into parts of a few each. Two texts within the wanted distance differ in few
+shingles, so all but a few parts are the same in both, and of just one part more
+than can differ, one is shared. Those that fewest other texts are likely to hold
+are taken: several shingles, with rare words. Unlike a single shingle, such a
+part is hardly ever shared by chance, however many texts there are, so groups of
+texts don't grow together as a corpus grows.
+
+Texts that meet in a part form groups, and within a group texts are pivots:
 each member goes to the cell of its nearest pivot and, by the triangle
 inequality, to all cells whose pivot is not farther by more than twice the
 wanted distance. Cells are split again while that makes them smaller, and what
@@ -18,17 +21,16 @@ link that connects two groups is lost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termica.llm.components import connected_components
-from termica.llm.words import U64, WordHasher, commonness_of, shingles, word_commonness
-from termica.operators.sizing import broadcast_if_small
+from termica.llm.words import U64, WordHasher, commonness_of, mix, shingles, word_commonness
+from termica.operators.sizing import join_few, may_match
 
 #: A group with more shingles or texts than this is joined in pairs of blocks, each about half as large.
 GROUP_SHINGLES = 4_000_000
@@ -52,6 +54,32 @@ def _shingle_sets(texts: pa.Array, hasher: WordHasher, common: np.ndarray, k: in
             yield keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
+def meeting_keys(keys: np.ndarray, percent: int) -> np.ndarray:
+    """Numbers of which two texts share one at least if they link and aren't equal, from their distinct shingles."""
+    n = len(keys)
+    # Texts that link with this one differ from it in no more shingles than this.
+    differ = (100 - percent) * n // percent
+    if not differ:
+        return keys[:0]
+    out, rarity = [], U64(255) - (keys >> U64(56))
+    # Parts must be alike in both texts, so their number goes by a power of two; a larger text may be of a later one.
+    for power in range(n.bit_length(), (100 * n // percent).bit_length() + 1):
+        parts = -(-(4 << power) * (100 - percent) // (3 * percent))
+        part = (((keys >> U64(24)) & U64(0xFFFFFFFF)) * U64(parts)) >> U64(32)
+        order = np.argsort(part)
+        part = part[order]
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        rare = np.minimum(np.add.reduceat(rarity[order], starts), U64(4095))
+        held = mix(np.add.reduceat(mix(keys + U64(power))[order], starts))
+        held = ((U64(4095) - rare) << U64(52)) | (held >> U64(12))
+        held.sort()
+        out.append(held[: differ + 1])
+        if len(held) <= differ:
+            # All parts may differ if the other text has as few, so those texts also meet in their rarest shingles.
+            out.append(keys[: n - (percent * n + 99) // 100 + 1])
+    return np.unique(np.concatenate(out))
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate([*arrays, np.zeros(0, U64)]).view(np.int64))
@@ -152,53 +180,51 @@ def jaccard_components(
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     common = spark.sparkContext.broadcast(word_commonness(docs, "text"))
 
-    def nearest_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, names = WordHasher(), ["id", "n", "sum", "sum_squares", "pivots"]
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
         for batch in batches:
-            n, sums, squares, pivots = [], [], [], []
+            n, sums, squares = [], [], []
             for keys in _shingle_sets(batch.column(1), hasher, common.value, words):
                 n.append(len(keys))
                 sums.append(keys.sum(dtype=U64))
                 squares.append((keys * keys).sum(dtype=U64))
-                # Texts that link share ceil(percent * n / 100) shingles, so they can't differ in all of these.
-                pivots.append(keys[: len(keys) - (percent * len(keys) + 99) // 100 + 1])
             columns = [pa.array(n, pa.int64()), *(pa.array(np.array(x, U64).view(np.int64)) for x in (sums, squares))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, _lists(pivots)], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", *same[1:]])
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    seen = docs.mapInArrow(
-        nearest_pivots, f"id {id_type}, n bigint, sum bigint, sum_squares bigint, pivots array<bigint>"
-    ).checkpoint()
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            found = [meeting_keys(keys, percent) for keys in _shingle_sets(batch.column(0), hasher, common.value, words)]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            places = pa.array(np.concatenate([*found, np.zeros(0, U64)]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(1).take(rows), places], ["id", "place"])
 
+    id_type = docs.schema["id"].dataType.simpleString()
     # Equal sets are one text, known by its smallest key.
     same = ["n", "sum", "sum_squares"]
-    firsts = seen.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    distinct = seen.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-
-    regions = distinct.select("id", "n", F.explode("pivots").alias("pivot"))
-    shared = regions.groupBy("pivot").agg(F.count("*").alias("texts")).where("texts > 1")
-    # Sizes of texts that link differ by a step of this scale at most, so both lie in a window of two steps.
-    step = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int")
-    near = regions.join(shared, "pivot").select("id", "pivot", F.explode(F.array(step, step + 1)).alias("window"))
-    least = near.groupBy("pivot", "window").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    # Texts that link meet in a window, so groups are formed for each window; texts of unlike sizes don't chain them.
-    place = lambda id_: F.struct("window", F.col(id_).alias("id"))
-    meetings = near.join(least, ["pivot", "window"]).select(place("a").alias("a"), place("id").alias("b"))
-    groups = connected_components(meetings).select("node.*", F.col("component.id").alias("component"))
+    seen = docs.mapInArrow(measure, f"id {id_type}, n bigint, sum bigint, sum_squares bigint").checkpoint()
+    firsts = seen.where("n > 0").groupBy(*same).agg(F.min("id").alias("first")).checkpoint()
+
+    # A few copies may come along, which does no harm.
+    distinct = may_match(docs, "id", firsts.select(F.col("first").alias("id"))).where("may_match")
+    places = distinct.select("text", "id").mapInArrow(meet, f"id {id_type}, place bigint").where("id is not null")
+    least = F.min("id").over(Window.partitionBy("place"))
+    meetings = places.select(least.alias("a"), F.col("id").alias("b")).where("a != b")
+    groups = connected_components(meetings).select(F.col("node").alias("id"), "component")
 
     # Groups too large for one task are joined as all pairs of their blocks.
     share = F.greatest(F.sum("n") / GROUP_SHINGLES, F.count("*") / GROUP_TEXTS)
     blocks = F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("long").alias("blocks")
-    blocks = groups.join(seen.select("id", "n"), "id").groupBy("component", "window").agg(blocks)
-    members = groups.join(blocks, ["component", "window"]).select(
-        "id", "component", "window", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    )
+    blocks = groups.join(seen.select("id", "n"), "id").groupBy("component").agg(blocks)
+    members = groups.join(blocks, "component").select(
+        "id", "component", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+    ).checkpoint()
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             sets = list(_shingle_sets(batch.column("text"), hasher, common.value, words))
-            rest = ["id", "component", "window", "blocks", "block"]
+            rest = ["id", "component", "blocks", "block"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, rest), _lists(sets)], [*rest, "shingles"])
 
     def join_group(table: pa.Table) -> pa.Table:
@@ -208,13 +234,13 @@ def jaccard_components(
         ids = table.column("id")
         return pa.table({"a": ids, "b": ids.take(pa.array(group.labels))})
 
-    sets = docs.join(broadcast_if_small(members), "id").mapInArrow(
-        as_sets, f"id {id_type}, component {id_type}, window int, blocks bigint, block bigint, shingles array<bigint>"
+    sets = join_few(docs, members, "id").mapInArrow(
+        as_sets, f"id {id_type}, component {id_type}, blocks bigint, block bigint, shingles array<bigint>"
     )
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
     links = (
         sets.select("*", other)
-        .groupBy("component", "window", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .applyInArrow(join_group, f"a {id_type}, b {id_type}")
     )
     linked = connected_components(links).withColumnRenamed("node", "first")
