@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termica.llm import bpe, jaccard, mixing, quality, secrets
 from termica.llm.jobs import SOURCE_WEIGHTS, tokenizer_file
-from termica.operators.sizing import broadcast_if_small
+from termica.operators.sizing import join_few
 from termica.session import run_dir
 from termica.sources.tables import read_table
 
@@ -28,15 +28,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """One document, that with the smallest id, of each group linked by 80 % of their five-word shingles."""
     groups = jaccard.jaccard_components(docs, words=5, percent=80)
     copies = groups.where("component_id != doc_id").select("doc_id").checkpoint()
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    return join_few(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
     found = secrets.scan_history(docs, run_dir(spark, "secret-ledger"), path="doc_id").where(F.size("findings") > 0)
     found = found.select(F.col("blob_id").alias("_blob"), F.col("findings").alias("_found")).dropDuplicates(["_blob"])
-    found = broadcast_if_small(found.checkpoint())
-    marked = docs.join(found, F.unhex(F.sha2("text", 256)) == F.col("_blob"), "left")
+    marked = join_few(docs.withColumn("_blob", F.unhex(F.sha2("text", 256))), found.checkpoint(), "_blob", "left")
     marked = marked.withColumn("text", secrets.redact("text", "_found"))
     return marked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
