@@ -1,6 +1,7 @@
 """Heat clusters against a brute-force union-find, report invariants and plan shapes."""
 
 import math
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -54,6 +55,20 @@ def test_components_match_union_find(spark):
     assert got[("2024-01-01", "C05")] == ("C00", 6)
 
 
+def test_dense_stations_give_few_links(spark):
+    # Invented positions: 300 stations in three towns, two of them near each other, and some between.
+    r = random.Random(4)
+    towns = [(-8.0, -35.0), (-8.3, -35.3), (-12.0, -40.0)]
+    spots = [(lat + r.uniform(-0.1, 0.1), lon + r.uniform(-0.1, 0.1)) for lat, lon in towns * 100]
+    spots += [(r.uniform(-12, -8), r.uniform(-40, -35)) for _ in range(60)]
+    nodes = [("2024-01-01", f"S{i:03d}", *spot) for i, spot in enumerate(spots)]
+    df = spark.createDataFrame(nodes, "obs_day string, station_code string, latitude double, longitude double")
+    links = clusters.candidate_links(df, 50.0).checkpoint()
+    assert links.count() < 3 * len(nodes)
+    found = {(x.obs_day, x.station_code): x.cluster_id for x in clusters.connected_components(df, links).collect()}
+    assert found == {k: cluster for k, (cluster, _) in brute_components(nodes, 50.0).items()}
+
+
 def test_heat_clusters_on_tables(spark, sf001):
     out = Q.heat_cluster_components(spark, sf001)
     rows = out.collect()
