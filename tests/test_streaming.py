@@ -121,6 +121,12 @@ def test_streams_read_a_table_of_one_file(spark, sf0001):
     assert SJ.stream_quarantine(spark, sf0001).count() == Q.reject_quarantine(spark, sf0001).count()
 
 
+def test_batches_are_bounded_by_bytes(spark, landed, monkeypatch):
+    monkeypatch.setattr(SJ, "FILES_PER_BATCH", None)
+    monkeypatch.setattr(SJ, "BYTES_PER_BATCH", 1)
+    assert SJ.preview_batches(spark, landed).select("batch_id").distinct().count() == 6
+
+
 def test_a_resumed_application_reads_nothing_twice(spark, landed):
     assert SJ.stream_resume(spark, landed).count() == SJ.stream_resume(spark, landed).count()
 
