@@ -147,6 +147,11 @@ def test_delivery_summary_counts_every_request(spark, sf0001):
     assert all(r.delivered + r.failed == r.requests for r in summary)
 
 
+def test_forecast_parses_the_answers_once(spark, sf001):
+    forecast = Q.next_day_alert_forecast(spark, sf001)
+    assert forecast.inputFiles() == [] and forecast.count() > 0
+
+
 def test_forecast_accuracy_by_state(spark, sf001):
     rows = Q.forecast_accuracy_by_state(spark, sf001).collect()
     total = learned.forecast_accuracy(Q.next_day_alert_forecast(spark, sf001)).first().rows
