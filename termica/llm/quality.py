@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,8 @@ PAIR_FEATURES, NAME_FEATURES = 1024, 64
 ROUNDS, SHARE_PER_ROUND = 4, 0.1
 #: Bytes turned into features at a time; a longer text is taken on its own.
 CHUNK_BYTES = 1 << 20
+#: Documents whose features are scaled at a time while fitting, so that no second copy of all is held.
+CHUNK_ROWS = 512
 
 
 class Classifier(NamedTuple):
@@ -51,16 +54,29 @@ class Views(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(both @ self.combine, -500, 500)))
 
 
-def logistic(features: np.ndarray, good: np.ndarray, penalty: float, rounds: int = 25) -> np.ndarray:
-    """Weights and a constant of a logistic regression with equal weight for both classes, by Newton's method."""
-    x = np.column_stack([features, np.ones(len(features))])
-    balance = np.where(good > 0.5, 0.5 / max(good.mean(), 1e-3), 0.5 / max(1 - good.mean(), 1e-3))
-    weights = np.zeros(x.shape[1])
-    keep = np.append(np.full(x.shape[1] - 1, penalty), 1e-6)
+def _chunks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[i : i + CHUNK_ROWS] for i in range(0, len(rows), CHUNK_ROWS)]
+
+
+def logistic(
+    features: np.ndarray, good: np.ndarray, penalty: float, rounds: int = 25, mean: np.ndarray = 0, scale: np.ndarray = 1
+) -> np.ndarray:
+    """Weights and a constant of a logistic regression with equal weight for both classes, by Newton's method.
+
+    A row of ``features`` counts where ``good`` isn't negative, less ``mean`` and divided by ``scale``.
+    """
+    rows = np.flatnonzero(good >= 0)
+    share = good[rows].mean()
+    weights = np.zeros(features.shape[1] + 1)
+    keep = np.append(np.full(features.shape[1], penalty), 1e-6)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (balance * (p - good)) + keep * weights
-        curve = (x * (balance * p * (1 - p))[:, None]).T @ x + np.diag(keep)
+        slope, curve = keep * weights, np.diag(keep)
+        for some in _chunks(rows):
+            x = np.column_stack([(features[some] - mean) / scale, np.ones(len(some))])
+            balance = np.where(good[some] > 0.5, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (balance * (p - good[some]))
+            curve += (x * (balance * p * (1 - p))[:, None]).T @ x
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
@@ -69,8 +85,15 @@ def logistic(features: np.ndarray, good: np.ndarray, penalty: float, rounds: int
 
 
 def _fit(features: np.ndarray, good: np.ndarray) -> Classifier:
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-    return Classifier(mean, scale, logistic((features - mean) / scale, good, penalty=10.0, rounds=8))
+    """Fit on the rows that ``good`` isn't negative for."""
+    rows, columns = np.flatnonzero(good >= 0), range(0, features.shape[1], 64)
+    mean = np.concatenate([features[rows, i : i + 64].mean(axis=0) for i in columns])
+    scale = np.concatenate([features[rows, i : i + 64].std(axis=0) for i in columns]) + 1e-3
+    return Classifier(mean, scale, logistic(features, good, penalty=10.0, rounds=8, mean=mean, scale=scale))
+
+
+def _log_odds(model: Classifier, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(model.log_odds(features[some]) for some in _chunks(rows))])
 
 
 def co_train(content: np.ndarray, page: np.ndarray, label: np.ndarray) -> Views:
@@ -79,13 +102,13 @@ def co_train(content: np.ndarray, page: np.ndarray, label: np.ndarray) -> Views:
     settle, learn = labelled[::4], np.setdiff1d(labelled, labelled[::4])
     taught = [np.where(np.isin(np.arange(len(label)), learn), label, -1) for _ in views]
     for left in range(ROUNDS, -1, -1):
-        models = [_fit(view[t >= 0], t[t >= 0]) for view, t in zip(views, taught)]
+        models = [_fit(view, t) for view, t in zip(views, taught)]
         if not left:
             break
         for i, (model, view) in enumerate(zip(models, views)):
             other = taught[1 - i]
             free = np.flatnonzero((label < 0) & (other < 0))
-            sure = model.log_odds(view[free])
+            sure = _log_odds(model, view, free)
             # As many of each class as the labels have, the surest first, and none it is unsure of.
             n = SHARE_PER_ROUND * len(free)
             good = label[learn].mean() if len(learn) else 0.5
@@ -93,7 +116,7 @@ def co_train(content: np.ndarray, page: np.ndarray, label: np.ndarray) -> Views:
             low, high = order[: int(n * (1 - good))], order[len(order) - int(n * good) :]
             other[free[low[sure[low] < -2]]] = 0
             other[free[high[sure[high] > 2]]] = 1
-    odds = np.stack([m.log_odds(v[settle]) for m, v in zip(models, views)], axis=1)
+    odds = np.stack([_log_odds(m, v, settle) for m, v in zip(models, views)], axis=1)
     return Views(*models, logistic(odds, label[settle], penalty=0.1))
 
 
@@ -156,13 +179,19 @@ def train(docs: DataFrame, labels: DataFrame) -> Views | None:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = sample.mapInArrow(as_features, f"doc_id {id_type}, quality int, content binary, page binary").toArrow()
-    found = found.sort_by("doc_id")
-    label = found.column("quality").to_numpy()
+    order = pc.sort_indices(found, sort_keys=[("doc_id", "ascending")]).to_numpy()
+    label = found.column("quality").to_numpy()[order]
     if not ((label == 0).sum() >= 8 and (label == 1).sum() >= 8):
         return None
     content, page = (
-        np.frombuffer(b"".join(found.column(c).to_pylist()), np.float32).reshape(len(label), -1) for c in ("content", "page")
+        np.zeros((len(label), width), np.float32) for width in (PAIR_FEATURES, 3 + NAME_FEATURES)
     )
+    place = np.argsort(order)
+    for c, view in (("content", content), ("page", page)):
+        for i, vector in zip(place, found.column(c)):
+            view[i] = np.frombuffer(vector.as_buffer(), np.float32)
+    # Freed before fitting, which takes memory too.
+    del found, vector
     return co_train(content, page, label)
 
 
