@@ -154,3 +154,10 @@ def test_only_a_log_without_files_counts_as_empty(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("not a table: made up for this test")
     with pytest.raises(Exception, match="(?i)footer|parquet"):
         P.read_log(spark, str(tmp_path / "broken"))
+
+
+def test_a_batch_of_one_file_is_enriched_on_all_cores(spark, sf0001, tmp_path):
+    stream, parts = SJ._Run(spark, "spread", sf0001, str(tmp_path)).stream(), []
+    handler = lambda batch, _: parts.append(batch.rdd.getNumPartitions())
+    SJ._finish(P.start_batches(P.accepted_stream(stream), handler, str(tmp_path / "checkpoint"), SJ.FINITE))
+    assert parts == [spark.sparkContext.defaultParallelism]
