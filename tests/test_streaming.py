@@ -161,3 +161,28 @@ def test_a_batch_of_one_file_is_enriched_on_all_cores(spark, sf0001, tmp_path):
     handler = lambda batch, _: parts.append(batch.rdd.getNumPartitions())
     SJ._finish(P.start_batches(P.accepted_stream(stream), handler, str(tmp_path / "checkpoint"), SJ.FINITE))
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_change_events_are_found_in_more_parts_as_records_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "ROWS_PER_PARTITION", 10, raising=False)
+    write, parts = P.write_batch, []
+
+    def counted(df, folder, batch_id, partition_by=None):
+        if folder.endswith("events"):
+            parts.append(df.rdd.getNumPartitions())
+        write(df, folder, batch_id, partition_by)
+
+    monkeypatch.setattr(P, "write_batch", counted)
+    handle = P.change_event_handler(str(tmp_path / "history"), str(tmp_path / "events"))
+    # Made up for the test: a record an hour, whose alert changes every third hour; the odd hours come late.
+    alert = F.concat(F.lit("level "), F.floor(F.col("id") / 3).cast("string"))
+    at = F.timestamp_seconds(F.col("id") * 3600)
+    columns = [F.lit("A1").alias("station_code"), F.lit("s").alias("shard_id"), F.col("id").cast("string").alias("sequence_number")]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # so that small parts stay apart
+    records = session.range(600).select("id", *columns, at.alias("published_at"), alert.alias("alert"))
+    for late in (0, 1):
+        handle(records.where(F.col("id") % 2 == late), late)
+    assert parts[0] >= 300 / 10 and parts[1] >= 600 / 10
+    found = P.read_change_events(spark, str(tmp_path / "events")).collect()
+    assert sorted(int(r.sequence_number) for r in found) == list(range(3, 600, 3))
