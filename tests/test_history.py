@@ -62,6 +62,13 @@ def test_versions_in_any_order_and_any_batches(spark, tmp_path):
     assert {tuple(r) for r in known.collect()} == expected
 
 
+def test_records_are_read_once_and_copies_open_no_version(spark):
+    rows = records(120, 4)
+    got = history.versions(spark.createDataFrame(rows + rows[:40], SCHEMA))
+    assert {tuple(r) for r in got.collect()} == plain_versions(rows) and got.count() == len(plain_versions(rows))
+    assert got._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_a_crash_while_merging_leaves_the_table_whole(spark, tmp_path, monkeypatch):
     rows = records(30, 3)
     log = ChangeLog(str(tmp_path), history.distinct_records, every=1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termica import queries as Q
 from termica.functions import heat as H
+from termica.plans import consumer
 from termica.plans import stream_reports as SR
 from termica.sources import tables as T
 from termica.streaming import jobs as SJ
@@ -163,6 +164,16 @@ def test_a_batch_of_one_file_is_enriched_on_all_cores(spark, sf0001, tmp_path):
     assert parts == [spark.sparkContext.defaultParallelism]
 
 
+def test_tables_of_values_do_not_write_envelopes(spark, odd, tmp_path):
+    records = T.stream_records(spark, odd)
+    values = consumer.record_values(records)
+    assert values.columns == list(consumer.VALUE_COLUMNS)
+    enriched = consumer.enrich_records(records).select(*consumer.VALUE_COLUMNS)
+    assert values.exceptAll(enriched).count() == enriched.exceptAll(values).count() == 0
+    stream = SJ._Run(spark, "values", odd, str(tmp_path)).stream()
+    assert "to_json" not in P.accepted_stream(stream)._jdf.queryExecution().analyzed().toString()
+
+
 def test_change_events_are_found_in_more_parts_as_records_add_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(P, "ROWS_PER_PARTITION", 10, raising=False)
     write, parts = P.write_batch, []
